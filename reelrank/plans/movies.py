@@ -206,3 +206,29 @@ SELECT year, rank, movie_id, title, num_ratings, avg_rating FROM (
     FROM per_year p JOIN movie_catalog c USING (movie_id)) WHERE rank <= 10
 """
 
+
+
+PARSE_TITLE_YEAR_SQL = r"""
+WITH t AS (SELECT movie_id, regexp_replace(title, '^[\t\n\x0B\f\r\pZ\x{85}]+|[\t\n\x0B\f\r\pZ\x{85}]+$', '', 'g') AS t
+           FROM movie_catalog),
+y AS (SELECT movie_id, t,
+             CASE WHEN regexp_matches(t, '\(\d{4}\)$') THEN CAST(regexp_extract(t, '\((\d{4})\)$', 1) AS INTEGER) END AS year
+      FROM t)
+SELECT movie_id,
+       regexp_replace(regexp_replace(CASE WHEN year IS NULL THEN t ELSE regexp_replace(t, '\(\d{4}\)$', '') END,
+                                     '[\t\n\x0B\f\r\pZ\x{85}]+', ' ', 'g'), '^ | $', '', 'g') AS clean_title,
+       year
+FROM y
+"""
+
+RELEASE_YEAR_STATS_SQL = r"""
+WITH """ + CURRENT_CTE + r""",
+t AS (SELECT movie_id, regexp_replace(title, '^[\t\n\x0B\f\r\pZ\x{85}]+|[\t\n\x0B\f\r\pZ\x{85}]+$', '', 'g') AS t
+      FROM movie_catalog),
+years AS (SELECT movie_id, CAST(regexp_extract(t, '\((\d{4})\)$', 1) AS INTEGER) AS year
+          FROM t WHERE regexp_matches(t, '\(\d{4}\)$')),
+per_movie AS (SELECT movie_id, count(*) AS n, sum(rating) AS s FROM current_ratings GROUP BY movie_id)
+SELECT year, count(*) AS num_movies, count(n) AS num_rated_movies, coalesce(sum(n), 0) AS num_ratings,
+       sum(s) / sum(n) AS avg_rating
+FROM years LEFT JOIN per_movie USING (movie_id) GROUP BY year
+"""

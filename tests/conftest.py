@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -70,10 +71,18 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
         elif pd.api.types.is_datetime64_any_dtype(series):
             out[col] = series.astype("datetime64[us]")
         elif series.dtype == object:
-            out[col] = series.map(lambda v: tuple(v) if hasattr(v, "__len__") and not isinstance(v, str) else v)
+            out[col] = series.map(_plain)
     return out
 
 
+def _plain(v):
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return pd.Timestamp(v)
+    if hasattr(v, "__len__") and not isinstance(v, (str, bytes, dict)):
+        return tuple(_plain(x) for x in v)
+    return v
+
+
 def to_pandas(df) -> pd.DataFrame:
     return _normalise(df.toPandas())
 
