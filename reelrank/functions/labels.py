@@ -21,7 +21,7 @@ DEFAULT_POSTER = "default_image.jpeg"
 def label_value(label: Column | str = "label") -> Column:
     """Value of an answer label, read trimmed and case-insensitively; null when unreadable."""
     col = F.col(label) if isinstance(label, str) else label
-    key = F.lower(F.trim(col))
+    key = F.lower(F.regexp_replace(col, r"(?U)^\s+|\s+$", ""))
     mapping = F.create_map(*[x for name, value in LABEL_VALUES.items()
                              for x in (F.lit(name.lower()), F.lit(value))])
     return F.try_element_at(mapping, key).cast("int")
