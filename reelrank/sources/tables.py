@@ -25,7 +25,7 @@ def bind_by_name(df: DataFrame, schema: T.StructType) -> DataFrame:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir`` with its declared schema."""
     schema = schemas.TABLES[name]
-    return bind_by_name(spark.read.parquet(table_path(data_dir, name)), schema)
+    return bind_by_name(spark.read.schema(schema).parquet(table_path(data_dir, name)), schema)
 
 
 def read_ratings_log(spark: SparkSession, data_dir: str) -> DataFrame:
