@@ -295,13 +295,22 @@ def recommend_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
                              config.output_dir(spark, data_dir, "recommendations_cosine"))
 
 
-def pearson_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    profiles = _profile_vectors(spark, data_dir)
-    current = _triples(spark, data_dir)
+def pearson_recommender(current: DataFrame, catalog: DataFrame):
+    """A function from profile vectors to their Pearson recommendations over a 40% hashed
+    sample of ``current``; the sample is fixed, so profiles never affect each other."""
     sample = sampling.sample_users_bernoulli(current, 0.4)
     sample_ratings = current.join(sample, "user_id", "left_semi")
-    sims = similarity.profile_user_pearson(profiles, sample_ratings)
-    return _recommend(profiles, sims, sample_ratings, tables.read_catalog(spark, data_dir))
+
+    def recommend(profiles: DataFrame) -> DataFrame:
+        sims = similarity.profile_user_pearson(profiles, sample_ratings)
+        return _recommend(profiles, sims, sample_ratings, catalog)
+
+    return recommend
+
+
+def pearson_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    recommend = pearson_recommender(_triples(spark, data_dir), tables.read_catalog(spark, data_dir))
+    return recommend(_profile_vectors(spark, data_dir))
 
 
 def recommend_pearson(spark: SparkSession, data_dir: str) -> DataFrame:
