@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.operators import current as cur
 from reelrank.operators import evaluation as ev
-from reelrank.operators import matrix, quality
+from reelrank.operators import approx, matrix, quality
 from reelrank.plans.common import CURRENT_CTE, HALF_STARS_SQL, current_ratings, current_with_epoch
 from reelrank.sources import tables
 
@@ -242,3 +242,13 @@ def pivot_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = [r[0] for r in current.select("movie_id").distinct().orderBy("movie_id").collect()]
     return matrix.pivot_ratings(current, ids)
 
+
+
+def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per movie, an estimate of its distinct users from a HyperLogLog sketch."""
+    return approx.approx_distinct_raters(tables.read_ratings_log(spark, data_dir))
+
+
+def approx_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 most-rated movies of the log with estimated counts, from a frequency summary."""
+    return approx.approx_top_movies(tables.read_ratings_log(spark, data_dir))
