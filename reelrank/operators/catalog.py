@@ -30,14 +30,20 @@ def item_stats(current: DataFrame) -> DataFrame:
     )
 
 
+def popular_set(current: DataFrame, catalog: DataFrame, min_ratings: int = 50) -> DataFrame:
+    """Catalog movies with at least ``min_ratings`` current ratings, with their statistics,
+    unranked: what slates and genre picks draw from."""
+    stats = item_stats(current).filter(F.col("num_ratings") >= F.lit(min_ratings))
+    return catalog.select("movie_id", *DETAIL_COLUMNS).join(stats, "movie_id", "inner")
+
+
 def popular_movies(current: DataFrame, catalog: DataFrame, min_ratings: int = 50) -> DataFrame:
     """Catalog movies with at least ``min_ratings`` current ratings, ranked by popularity.
 
     The aggregate runs before the join and the threshold filter sits on the aggregate, so only
     qualifying movies meet the catalog.  The rank is a distributed global row number.
     """
-    stats = item_stats(current).filter(F.col("num_ratings") >= F.lit(min_ratings))
-    joined = catalog.select("movie_id", *DETAIL_COLUMNS).join(stats, "movie_id", "inner")
+    joined = popular_set(current, catalog, min_ratings)
     return global_row_number(joined, [F.desc("num_ratings"), F.desc("avg_rating"), F.asc("movie_id")])
 
 

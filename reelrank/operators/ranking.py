@@ -12,12 +12,18 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") ->
     The table is range-partitioned and sorted by ``order``; each row's position inside its
     partition comes from ``monotonically_increasing_id`` (partition index in the high bits, row
     index in the low bits) and the offsets of earlier partitions from a per-partition count, a
-    table with one row per partition.  No step puts all rows in one task.  ``order`` must be a
+    table with one row per partition.  The sorted table is checkpointed to the shared folder.  No step puts all rows in one task.  ``order`` must be a
     total order (end it with a unique key) for the numbering to be repeatable.
     """
+    from reelrank import config
+
+    config.ensure_checkpoint_dir(df.sparkSession)
+    # The sorted rows are read twice (per-partition counts, then numbering); a checkpoint keeps
+    # the input from being computed twice and pins the partition boundaries.
     sorted_df = (df.orderBy(*order)
                    .withColumn("_pid", F.spark_partition_id())
-                   .withColumn("_mid", F.monotonically_increasing_id()))
+                   .withColumn("_mid", F.monotonically_increasing_id())
+                   .checkpoint())
     counts = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset",

@@ -115,7 +115,7 @@ FROM movie_catalog WHERE genres IS NOT NULL
 
 def top_movie_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most popular movie of each genre among movies with at least 50 current ratings."""
-    popular = cat.popular_movies(current_ratings(spark, data_dir), tables.read_catalog(spark, data_dir))
+    popular = cat.popular_set(current_ratings(spark, data_dir), tables.read_catalog(spark, data_dir))
     return cat.top_movie_per_genre(popular)
 
 

@@ -152,7 +152,7 @@ WHERE CAST(concat('0x', substr(h, 1, 8)) AS BIGINT) < 0.4 * 4294967296
 
 
 def popular(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cat.popular_movies(current_ratings(spark, data_dir), tables.read_catalog(spark, data_dir))
+    return cat.popular_set(current_ratings(spark, data_dir), tables.read_catalog(spark, data_dir))
 
 
 def sample_genres(spark: SparkSession, data_dir: str) -> DataFrame:

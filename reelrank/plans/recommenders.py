@@ -143,7 +143,7 @@ SELECT target_id, rank, movie_id, similarity, co_raters FROM (
 def also_rated(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each popular movie, the ten movies most often rated by the same users."""
     current = _triples(spark, data_dir)
-    popular = cat.popular_movies(current, tables.read_catalog(spark, data_dir)).select("movie_id", "num_ratings")
+    popular = cat.popular_set(current, tables.read_catalog(spark, data_dir)).select("movie_id", "num_ratings")
     pairs = similarity.item_pair_products(current, left_items=popular, ordered=False)
     ranked = top_k_per_group(pairs, ["movie_a"], [F.desc("co_raters"), F.asc("movie_b")], 10)
     return (ranked.join(popular.withColumnRenamed("movie_id", "movie_a"), "movie_a")
