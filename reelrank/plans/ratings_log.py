@@ -102,6 +102,23 @@ def catalog_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.catalog_issues(tables.read_catalog(spark, data_dir))
 
 
+CATALOG_ISSUES_SQL = f"""
+WITH t AS (SELECT *, regexp_replace(title, '^{WS_SQL}+|{WS_SQL}+$', '', 'g') AS trimmed FROM movie_catalog)
+SELECT movie_id, 'untidy_title' AS issue FROM t
+WHERE regexp_matches(title, '^{WS_SQL}|{WS_SQL}$|{WS_SQL}{WS_SQL}')
+UNION ALL SELECT movie_id, 'missing_year' FROM t WHERE NOT regexp_matches(trimmed, '\\(\\d{{4}}\\)$')
+UNION ALL SELECT movie_id, 'null_genres' FROM t WHERE genres IS NULL
+UNION ALL SELECT DISTINCT movie_id, 'irregular_genre' FROM
+    (SELECT movie_id, unnest(string_split(genres, '|')) AS g FROM t WHERE genres IS NOT NULL)
+    WHERE g NOT IN ('Action', 'Adventure', 'Animation', 'Children''s', 'Comedy', 'Crime', 'Documentary',
+                    'Drama', 'Fantasy', 'Film-Noir', 'Horror', 'Musical', 'Mystery', 'Romance', 'Sci-Fi',
+                    'Thriller', 'War', 'Western', '(no genres listed)')
+UNION ALL SELECT movie_id, 'missing_link' FROM t WHERE imdb_link IS NULL
+UNION ALL SELECT movie_id, 'missing_poster' FROM t WHERE poster IS NULL
+UNION ALL SELECT movie_id, 'missing_score' FROM t WHERE imdb_score IS NULL
+"""
+
+
 def rating_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users who changed their rating of a movie: how often, from what, to what."""
     return cur.rating_revisions(tables.read_ratings_log(spark, data_dir))

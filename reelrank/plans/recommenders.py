@@ -399,3 +399,22 @@ def precision_at_20(spark: SparkSession, data_dir: str) -> DataFrame:
     test = split.filter(F.col("split") == "test").select("user_id", "movie_id", "rating")
     recs = all_user_recommendations(train, tables.read_catalog(spark, data_dir))
     return ev.precision_at_k(recs, test, RECOMMENDATIONS)
+
+
+PRECISION_AT_20_SQL = f"""
+WITH {CURRENT_CTE},
+split_ratings AS (
+    SELECT user_id, movie_id, rating,
+           CASE WHEN CAST(concat('0x', substr(md5(concat('42:', user_id, ':', movie_id)), 1, 8)) AS BIGINT)
+                     < 0.2 * 4294967296 THEN 'test' ELSE 'train' END AS split
+    FROM current_ratings),
+train AS (SELECT user_id, movie_id, rating FROM split_ratings WHERE split = 'train'),
+{_all_user_recs_sql("train")},
+relevant AS (SELECT user_id, movie_id FROM split_ratings WHERE split = 'test' AND rating >= 4.0),
+rel AS (SELECT user_id, count(*) AS num_relevant FROM relevant GROUP BY user_id),
+nrec AS (SELECT user_id, count(*) AS num_recommended FROM all_recs GROUP BY user_id),
+hits AS (SELECT user_id, count(*) AS hits FROM all_recs JOIN relevant USING (user_id, movie_id) GROUP BY user_id)
+SELECT user_id, num_relevant, coalesce(num_recommended, 0) AS num_recommended, coalesce(hits, 0) AS hits,
+       coalesce(hits, 0) / 20.0 AS precision, coalesce(hits, 0) / num_relevant AS recall
+FROM rel LEFT JOIN nrec USING (user_id) LEFT JOIN hits USING (user_id)
+"""

@@ -46,3 +46,18 @@ def test_quality_report_has_six_issues(spark, odd):
     assert sorted(out["issue"]) == sorted(["null_rating", "off_scale", "exact_repeat", "superseded",
                                            "uncatalogued", "late"])
     assert (out["num_rows"] > 0).all()
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_catalog_issues(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    check_against_sql(rl.catalog_issues(spark, data_dir), data_dir, rl.CATALOG_ISSUES_SQL)
+
+
+def test_pivot_matches_sparse_vectors(spark, sf001):
+    wide = to_pandas(rl.pivot_ratings(spark, sf001)).set_index("user_id")
+    vectors = to_pandas(rl.user_vectors(spark, sf001)).set_index("user_id")
+    assert set(wide.index) == set(vectors.index)
+    for uid, row in vectors.iterrows():
+        dense = wide.loc[uid]
+        assert dense[dense != 0].to_dict() == {str(m): r for m, r in zip(row["movie_ids"], row["ratings"])}

@@ -28,3 +28,9 @@ CASES = [
 def test_job_matches_sql(spark, request, folder, job, sql, keys):
     data_dir = request.getfixturevalue(folder)
     check_against_sql(job(spark, data_dir), data_dir, sql, sort_by=keys)
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_precision_at_20(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    check_against_sql(rc.precision_at_20(spark, data_dir), data_dir, rc.PRECISION_AT_20_SQL, sort_by=["user_id"])
