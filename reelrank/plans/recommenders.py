@@ -321,7 +321,7 @@ def recommend_pearson(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_rowwise(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original row-by-row recommender, for parity checks: neighbours are the 30 lowest
+    """The row-by-row recommender, kept for parity checks: neighbours are the 30 lowest
     sampled user ids for every profile."""
     profiles = _profile_vectors(spark, data_dir)
     current = _triples(spark, data_dir)

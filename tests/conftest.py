@@ -121,6 +121,6 @@ def check_against_sql(spark_df, data_dir: str, sql: str, sort_by: list[str] | No
                       rel: float = 1e-9) -> pd.DataFrame:
     actual = to_pandas(spark_df)
     expected = duck_run(data_dir, sql)
-    assert len(expected) > 0, "the reference SQL returned no rows"
+    assert len(expected) > 0, "the DuckDB statement returned no rows"
     assert_frames_match(actual, expected, rel=rel, sort_by=sort_by)
     return actual
