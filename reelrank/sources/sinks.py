@@ -21,7 +21,6 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "quoteAll": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -31,11 +30,19 @@ CSV_OPTIONS = {
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a CSV folder with a header: quotes doubled, nulls as empty unquoted fields and
-    empty strings as quoted empty fields, surrounding spaces kept."""
+    empty strings as quoted empty fields (Spark's default for empty values), surrounding spaces
+    kept."""
     (df.write.mode("overwrite").options(**CSV_OPTIONS)
        .option("escapeQuotes", "true").csv(path))
 
 
+# When reading, an unquoted empty field is reported as this marker (text never holds a NUL) and
+# so becomes null, while a quoted empty field stays an empty string.
+READ_NULL_MARKER = "\u0000"
+
+
 def read_csv(spark, path: str, schema) -> DataFrame:
-    """Read a CSV folder written by :func:`write_csv` back with ``schema``."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    """Read a CSV folder written by :func:`write_csv` back with ``schema``: null and empty
+    text stay apart."""
+    options = dict(CSV_OPTIONS, nullValue=READ_NULL_MARKER)
+    return spark.read.options(**options).schema(schema).csv(path)
