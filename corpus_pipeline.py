@@ -23,10 +23,12 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the lowest id of every group of near copies."""
+    """The document with the lowest id of every group of near copies; repeated rows count once."""
     groups = simhash.near_duplicates(docs.select("doc_id", "text"))
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    content = corpus.free_name(docs, "content")
+    return (docs.join(copies, "doc_id", "left_anti").withColumn(content, F.xxhash64("text"))
+            .dropDuplicates(["doc_id", content]).select(*docs.columns))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
