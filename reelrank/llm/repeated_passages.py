@@ -1,8 +1,8 @@
 """Removes long passages that occur more than once anywhere in a corpus, byte for byte.
 
 A passage is any string of ``LENGTH`` bytes that starts in two places.  The search follows
-prefix-free parsing.  A rolling hash over a few bytes triggers phrase borders, so equal text is cut
-into equal phrases wherever it stands.  The places of the corpus are then ordered by
+prefix-free parsing.  A rolling hash over a few bytes triggers phrase borders where it is lowest, so equal
+text is cut into equal phrases wherever it stands.  The places of the corpus are then ordered by
 content in two levels, both as distributed groupings by hash:
 
 * The parse: for each phrase, the text that all its windows span together.  If that occurs twice, so
@@ -26,8 +26,10 @@ from pyspark.sql import functions as F
 from reelrank.llm.corpus import free_name, materialised, table
 
 LENGTH = 400
-#: Bytes that decide on a phrase border, mean phrase length, and bytes by which phrases are first compared.
-CONTEXT, PHRASE, SEED = 16, 64, 96
+#: Bytes that decide on a phrase border, and bytes from it by which phrases are first compared.
+CONTEXT, SEED = 16, 96
+#: The bits of a number that hold a hash; the rest holds a place.
+HIGH = np.uint64(2 ** 64 - 2 ** 33)
 #: Bytes of text hashed at a time.
 PART = 2_000_000
 BASE = 0x9E3779B97F4A7C15
@@ -54,32 +56,36 @@ def joined(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)])
 
 
+def lowest_ahead(values: np.ndarray, width: int) -> np.ndarray:
+    """Smallest of the ``width`` values from each place on; fewer at the end."""
+    blocks = np.full(-(-(len(values) + width) // width) * width, np.iinfo(np.uint64).max, np.uint64)
+    blocks[:len(values)] = values
+    to_end = np.minimum.accumulate(blocks.reshape(-1, width)[:, ::-1], axis=1)[:, ::-1].ravel()
+    from_start = np.minimum.accumulate(blocks.reshape(-1, width), axis=1).ravel()
+    return np.minimum(to_end[:len(values)], from_start[width - 1:width - 1 + len(values)])
+
+
 def places(texts: list[str]) -> tuple[np.ndarray, ...]:
-    """``(text, seed, span, first, last)`` for runs of window starts that together hold every window once."""
+    """``(text, seed, span, first, last)`` for runs of window starts that together hold every window once.
+
+    All windows of a run have their phrase border, the lowest hash among their places, in common.
+    """
     data, starts = joined(texts)
+    if len(data) < LENGTH:
+        return (np.zeros(0, np.int64),) * 5
     hashed = RollingHash(data)
-    owner = np.repeat(np.arange(len(texts)), np.diff(starts))
-    room = starts[owner + 1] - np.arange(len(data))
-    at = np.arange(max(0, len(data) - CONTEXT + 1))
+    at = np.arange(len(data) - CONTEXT + 1)
     mixed = hashed.of(at, at + CONTEXT).view(np.uint64)
-    mixed = (mixed ^ (mixed >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD) >> np.uint64(40)
-    border = at[(mixed % np.uint64(PHRASE) == 0) & (room[at] >= CONTEXT)]
-    text = owner[border]
-    before = np.where(np.diff(text, prepend=-1) == 0, np.concatenate(([0], border[:-1]))[:len(border)], starts[text] - 1)
-    first = np.maximum(before + 1, border + SEED - LENGTH)
-    last = np.minimum(border, starts[text + 1] - LENGTH)
-    some = first <= last
-    border, text, first, last = border[some], text[some], first[some], last[some]
-    # Windows without a border near their beginning stand alone.
-    change = np.zeros(len(data) + 1, np.int64)
-    np.add.at(change, first, 1)
-    np.add.at(change, last + 1, -1)
-    alone = np.flatnonzero((np.cumsum(change[:-1]) == 0) & (room >= LENGTH))
-    single = hashed.of(alone, alone + LENGTH)
-    return (np.concatenate((text, owner[alone])), np.concatenate((hashed.of(border, border + SEED), single)),
-            np.concatenate((hashed.of(first, last + LENGTH), single)),
-            np.concatenate((first - starts[text], alone - starts[owner[alone]])),
-            np.concatenate((last - starts[text], alone - starts[owner[alone]])))
+    mixed = (mixed ^ (mixed >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
+    border = lowest_ahead((mixed & HIGH) | at.astype(np.uint64), LENGTH - SEED + 1) & ~HIGH
+    sizes = np.maximum(np.diff(starts) - LENGTH + 1, 0)
+    text = np.repeat(np.arange(len(texts)), sizes)
+    start = np.arange(len(text)) + np.repeat(starts[:-1] - np.cumsum(sizes) + sizes, sizes)
+    border = border[start].astype(np.int64)
+    new = np.flatnonzero(np.diff(border, prepend=-1))
+    first, last = start[new], start[np.append(new[1:], len(start))[:len(new)] - 1]
+    text, border = text[new], border[new]
+    return text, hashed.of(border, border + SEED), hashed.of(first, last + LENGTH), first - starts[text], last - starts[text]
 
 
 def parts(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
@@ -124,7 +130,7 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
     unlike = spans.groupBy("seed").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1")
     unsettled = (spans.join(unlike, "seed").groupBy("at.doc_key")
                  .agg(F.flatten(F.collect_list(F.array("at.first", "at.last"))).alias("open")))
-    compared = materialised(docs.dropDuplicates(["doc_key"]).join(unsettled, "doc_key").select("doc_key", "text", "open")
+    compared = materialised(docs.join(unsettled, "doc_key").select("doc_key", "text", "open")
                             .mapInPandas(windows, "window long, doc_key long, first long"))
     twice = compared.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
     edges = compared.join(twice, "window").select("doc_key", "first", F.col("first").alias("last"))
