@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm.corpus import free_name, materialised, table
+from reelrank.llm.corpus import materialised, table
 
 LENGTH = 400
 #: Bytes that decide on a phrase border, and bytes from it by which phrases are first compared.
@@ -119,9 +119,9 @@ def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def repeated_starts(docs: DataFrame) -> DataFrame:
     """``doc_key`` and ``runs`` (first, last, ...) of the starts of all windows that occur twice.
 
-    ``docs`` has ``doc_key`` and ``text`` without nulls.  Rows with the same key must have the same text.
+    ``docs`` has ``doc_key`` and ``text``.  Rows with the same key must have the same text.
     """
-    found = docs.where(F.octet_length("text") >= LENGTH).mapInPandas(parsed, PLACES)
+    found = docs.where(F.octet_length("text") >= LENGTH).select("doc_key", "text").mapInPandas(parsed, PLACES)
     again = found.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed")
     found = materialised(found.join(again, "seed"))
     spans = found.groupBy("span").agg(F.count("*").alias("n"), F.min("seed").alias("seed"),
@@ -130,8 +130,8 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
     unlike = spans.groupBy("seed").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1")
     unsettled = (spans.join(unlike, "seed").groupBy("at.doc_key")
                  .agg(F.flatten(F.collect_list(F.array("at.first", "at.last"))).alias("open")))
-    compared = materialised(docs.join(unsettled, "doc_key").select("doc_key", "text", "open")
-                            .mapInPandas(windows, "window long, doc_key long, first long"))
+    # All columns go along, so that this join and the caller's share one shuffle of the texts.
+    compared = docs.join(unsettled, "doc_key").mapInPandas(windows, "window long, doc_key long, first long")
     twice = compared.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
     edges = compared.join(twice, "window").select("doc_key", "first", F.col("first").alias("last"))
     return (copied.unionByName(edges).groupBy("doc_key")
@@ -163,13 +163,14 @@ def remove_repeats(docs: DataFrame, result: str) -> DataFrame:
     All copies of a passage go, within one text as well.  Null texts count as empty; repeated rows are
     copies of each other.
     """
-    key = free_name(docs, "doc_key")
-    keyed = docs.withColumn(key, F.xxhash64(*[F.col(c) for c in docs.columns if c in ("doc_id", "text")]))
-    runs = repeated_starts(keyed.where("text is not null").select(F.col(key).alias("doc_key"), "text"))
-    spans = free_name(keyed, "runs")
+    renamed = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
+    column = dict(zip(docs.columns, renamed.columns))
+    keyed = renamed.withColumnRenamed(column["text"], "text").withColumn(
+        "doc_key", F.xxhash64(*[column[c] for c in docs.columns if c == "doc_id"], "text"))
     cut = F.pandas_udf(without_runs, "kept string, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
-    return (keyed.join(runs.toDF(key, spans), key, "left")
-            .select(*docs.columns, cut.asNondeterministic()("text", spans).alias(result)))
+    return (keyed.join(repeated_starts(keyed), "doc_key", "left")
+            .withColumn("result", cut.asNondeterministic()("text", "runs"))
+            .select(*[F.col("text" if c == "text" else column[c]).alias(c) for c in docs.columns], F.col("result").alias(result)))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
