@@ -7,8 +7,8 @@ content in two levels, both as distributed groupings by hash:
 
 * The parse: for each phrase, the text that all its windows span together.  If that occurs twice, so
   does every window in it.  This settles the inside of copies with one row per phrase.
-* The dictionary: where a copy begins or ends inside a phrase, that phrase's windows are compared one by
-  one, but only against phrases that start the same way, and once for each distinct text.
+* The dictionary: where a copy begins or ends inside a phrase, the phrase's windows are compared in finer blocks,
+  and at last one by one, but only where their common text occurs twice, and once for each distinct text.
 
 Hashes have 64 bits; two different strings count as equal with a chance of about one in 10^19 per pair.
 """
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -34,7 +35,9 @@ HIGH = np.uint64(2 ** 64 - 2 ** 33)
 PART = 2_000_000
 BASE = 0x9E3779B97F4A7C15
 LETTERS = np.random.default_rng(7).integers(1, 2 ** 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
-PLACES = "seed long, span long, doc_key long, first long, last long"
+#: Windows per phrase at most, and per block of the finer levels.
+LEVELS = (LENGTH - SEED + 1, 32, 1)
+PLACES = "core long, span long, doc_key long, border long, near long, far long"
 
 
 class RollingHash:
@@ -65,27 +68,39 @@ def lowest_ahead(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(to_end[:len(values)], from_start[width - 1:width - 1 + len(values)])
 
 
-def places(texts: list[str]) -> tuple[np.ndarray, ...]:
-    """``(text, seed, span, first, last)`` for runs of window starts that together hold every window once.
+def blocks(hashed: RollingHash, border: np.ndarray, near: np.ndarray, far: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """Cuts the windows that start ``near`` to ``far`` bytes before a border into blocks of ``width`` distances.
 
-    All windows of a run have their phrase border, the lowest hash among their places, in common.
+    Returns the position in ``border``, the hash of what all windows of a full block have in common, the hash
+    of what the block's own windows span, and its nearest and farthest window.
+    """
+    first = near // width
+    count = far // width - first + 1
+    owner = np.repeat(np.arange(len(border)), count)
+    block = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count) + first[owner]
+    at, low, high = border[owner], block * width, block * width + width - 1
+    nearest, farthest = np.maximum(near[owner], low), np.minimum(far[owner], high)
+    return (owner, hashed.of(at - low, at - high + LENGTH), hashed.of(at - farthest, at - nearest + LENGTH), nearest, farthest)
+
+
+def phrases(data: np.ndarray, starts: np.ndarray, hashed: RollingHash) -> tuple[np.ndarray, ...]:
+    """``(text, border, near, far)`` of all phrases; together they hold every window once.
+
+    All windows of a phrase have their border, the place with the lowest hash, in common.
     """
-    data, starts = joined(texts)
     if len(data) < LENGTH:
-        return (np.zeros(0, np.int64),) * 5
-    hashed = RollingHash(data)
+        return (np.zeros(0, np.int64),) * 4
     at = np.arange(len(data) - CONTEXT + 1)
     mixed = hashed.of(at, at + CONTEXT).view(np.uint64)
     mixed = (mixed ^ (mixed >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
-    border = lowest_ahead((mixed & HIGH) | at.astype(np.uint64), LENGTH - SEED + 1) & ~HIGH
+    border = lowest_ahead((mixed & HIGH) | at.astype(np.uint64), LEVELS[0]) & ~HIGH
     sizes = np.maximum(np.diff(starts) - LENGTH + 1, 0)
-    text = np.repeat(np.arange(len(texts)), sizes)
+    text = np.repeat(np.arange(len(starts) - 1), sizes)
     start = np.arange(len(text)) + np.repeat(starts[:-1] - np.cumsum(sizes) + sizes, sizes)
     border = border[start].astype(np.int64)
     new = np.flatnonzero(np.diff(border, prepend=-1))
-    first, last = start[new], start[np.append(new[1:], len(start))[:len(new)] - 1]
-    text, border = text[new], border[new]
-    return text, hashed.of(border, border + SEED), hashed.of(first, last + LENGTH), first - starts[text], last - starts[text]
+    last = start[np.append(new[1:], len(start))[:len(new)] - 1]
+    return text[new], border[new], border[new] - last, border[new] - start[new]
 
 
 def parts(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
@@ -94,26 +109,27 @@ def parts(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
         yield from (rows for _, rows in batch.groupby(batch["text"].str.len().cumsum() // PART))
 
 
-def parsed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for rows in parts(batch):
-            text, seed, span, first, last = places(list(rows["text"]))
-            yield pd.DataFrame({"seed": seed, "span": span, "doc_key": rows["doc_key"].to_numpy()[text],
-                                "first": first, "last": last})
+def compared(width: int):
+    """A function from texts to blocks of ``width``: of all phrases, or of those in ``open`` (border, near, far, ...)."""
 
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for rows in parts(batch):
+                data, starts = joined(list(rows["text"]))
+                hashed = RollingHash(data)
+                if "open" in rows:
+                    given = [np.asarray(r, np.int64).reshape(-1, 3) for r in rows["open"]]
+                    text = np.repeat(np.arange(len(rows)), list(map(len, given)))
+                    border, near, far = np.concatenate(given).T
+                    border = border + starts[text]
+                else:
+                    text, border, near, far = phrases(data, starts, hashed)
+                owner, core, span, near, far = blocks(hashed, border, near, far, width)
+                text, border = text[owner], border[owner]
+                yield pd.DataFrame({"core": core, "span": span, "doc_key": rows["doc_key"].to_numpy()[text],
+                                    "border": border - starts[text], "near": near, "far": far})
 
-def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Hash of each window that starts in one of the runs ``open`` (first, last, first, last, ...)."""
-    for batch in batches:
-        for rows in parts(batch):
-            data, starts = joined(list(rows["text"]))
-            runs = [np.asarray(r, np.int64).reshape(-1, 2) + s for r, s in zip(rows["open"], starts)]
-            owner, runs = np.repeat(np.arange(len(rows)), list(map(len, runs))), np.concatenate(runs)
-            size = runs[:, 1] - runs[:, 0] + 1
-            at = np.arange(size.sum()) + np.repeat(runs[:, 0] - np.cumsum(size) + size, size)
-            owner = np.repeat(owner, size)
-            yield pd.DataFrame({"window": RollingHash(data).of(at, at + LENGTH),
-                                "doc_key": rows["doc_key"].to_numpy()[owner], "first": at - starts[owner]})
+    return cut
 
 
 def repeated_starts(docs: DataFrame) -> DataFrame:
@@ -121,20 +137,23 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
 
     ``docs`` has ``doc_key`` and ``text``.  Rows with the same key must have the same text.
     """
-    found = docs.where(F.octet_length("text") >= LENGTH).select("doc_key", "text").mapInPandas(parsed, PLACES)
-    again = found.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed")
-    found = materialised(found.join(again, "seed"))
-    spans = found.groupBy("span").agg(F.count("*").alias("n"), F.min("seed").alias("seed"),
-                                      F.min(F.struct("doc_key", "first", "last")).alias("at"))
-    copied = found.join(spans.where("n > 1").select("span"), "span").select("doc_key", "first", "last")
-    unlike = spans.groupBy("seed").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1")
-    unsettled = (spans.join(unlike, "seed").groupBy("at.doc_key")
-                 .agg(F.flatten(F.collect_list(F.array("at.first", "at.last"))).alias("open")))
-    # All columns go along, so that this join and the caller's share one shuffle of the texts.
-    compared = docs.join(unsettled, "doc_key").mapInPandas(windows, "window long, doc_key long, first long")
-    twice = compared.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
-    edges = compared.join(twice, "window").select("doc_key", "first", F.col("first").alias("last"))
-    return (copied.unionByName(edges).groupBy("doc_key")
+    run = [(F.col("border") - F.col("far")).alias("first"), (F.col("border") - F.col("near")).alias("last")]
+    found = docs.where(F.octet_length("text") >= LENGTH).select("doc_key", "text").mapInPandas(compared(LEVELS[0]), PLACES)
+    copied = []
+    for finer in LEVELS[1:]:
+        again = found.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
+        found = materialised(found.join(again, "core"))
+        spans = found.groupBy("span").agg(F.count("*").alias("n"), F.min("core").alias("core"),
+                                          F.min(F.struct("doc_key", "border", "near", "far")).alias("at"))
+        copied.append(found.join(spans.where("n > 1").select("span"), "span").select("doc_key", *run))
+        unlike = spans.groupBy("core").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1")
+        unsettled = (spans.join(unlike, "core").groupBy("at.doc_key")
+                     .agg(F.flatten(F.collect_list(F.array("at.border", "at.near", "at.far"))).alias("open")))
+        # All columns go along, so that this join and the caller's share one shuffle of the texts.
+        found = docs.join(unsettled, "doc_key").mapInPandas(compared(finer), PLACES)
+    twice = found.groupBy("span").agg(F.count("*").alias("n")).where("n > 1").select("span")
+    copied.append(found.join(twice, "span").select("doc_key", *run))
+    return (reduce(DataFrame.unionByName, copied).groupBy("doc_key")
             .agg(F.flatten(F.collect_list(F.array("first", "last"))).alias("runs")))
 
 
