@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import SparkSession
 
@@ -15,7 +14,8 @@ def shared_dir(spark: SparkSession) -> str:
 
     On a cluster this is the folder named by ``spark.checkpoint.dir``, which every executor
     can reach.  When the session names none, Spark's own warehouse folder is used, and it is
-    also registered as the checkpoint folder so ``DataFrame.checkpoint()`` works.
+    also registered as the checkpoint folder so ``DataFrame.checkpoint()`` works.  Outside local mode
+    that folder must not be on the driver's own disk.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
@@ -23,6 +23,9 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    local = spark.sparkContext.master.split("[")[0] == "local"
+    if not local and (":" not in warehouse or warehouse.startswith("file:")):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     base = warehouse.rstrip("/") + "/" + APP_FOLDER
     spark.sparkContext.setCheckpointDir(base + "/_checkpoints")
     return base
@@ -40,7 +43,9 @@ def output_dir(spark: SparkSession, data_dir: str, name: str) -> str:
     The folder is keyed by the input so jobs over different inputs never overwrite each other,
     and is the same on every run so that a rerun replaces its earlier output.
     """
-    key = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
+    path = spark._jvm.org.apache.hadoop.fs.Path(data_dir)
+    store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    key = hashlib.sha1(store.makeQualified(path).toString().encode("utf-8")).hexdigest()[:12]
     return f"{shared_dir(spark)}/{APP_FOLDER}_tables/{key}/{name}"
 
 

@@ -39,15 +39,3 @@ def hash_prefix_value(h: Column) -> Column:
 def bernoulli_keep(h: Column, fraction: float) -> Column:
     """True when the hash falls in the lowest ``fraction`` of the 32-bit range."""
     return hash_prefix_value(h) < F.lit(float(fraction) * TWO_POW_32)
-
-
-def hash_order_key(h: Column) -> Column:
-    """The first 64 bits of a hex hash as a signed BIGINT that sorts like the hash.
-
-    A fixed-width number lets Spark pick hash-based aggregation for ``min``/``min_by``, where a
-    string key forces a sort.  Within one draw the order equals the order of the full hash
-    unless two candidates share their first 64 hash bits (probability about n^2 / 2^65 for n
-    candidates)."""
-    top = F.conv(F.substring(h, 1, 8), 16, 10).cast("bigint") - F.lit(2 ** 31)
-    low = F.conv(F.substring(h, 9, 8), 16, 10).cast("bigint")
-    return F.shiftleft(top, 32) + low

@@ -11,11 +11,11 @@ from reelrank.functions.ratings import is_valid_rating
 from reelrank.operators.ranking import global_row_number
 
 
-def approx_distinct_raters(log: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``movie_id, approx_users``: HyperLogLog++ estimate of distinct users per movie over every
+def approx_distinct_raters(log: DataFrame, lg_buckets: int = 14) -> DataFrame:
+    """``movie_id, approx_users``: HyperLogLog estimate of distinct users per movie over every
     log row.  The sketch is merged map-side, so no task holds a movie's user list."""
     return log.groupBy("movie_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_users"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(lg_buckets))).cast("double").alias("approx_users"))
 
 
 SUMMARY_SCHEMA = T.StructType([
@@ -30,19 +30,19 @@ def misra_gries(ids: DataFrame, counters: int = 2000) -> DataFrame:
     Each partition keeps at most ``counters`` counters: its counts minus the (counters+1)-th
     largest.  Summing the partition summaries gives a summary of the whole column whose counters
     are lower bounds, each within ``total / (counters + 1)`` of the true count (Agarwal et al.,
-    mergeable summaries).  Only ``counters`` rows per partition cross the shuffle."""
+    mergeable summaries).  Counters that fall to zero stay, as zero is still within the error.
+    Memory is bounded by trimming after every batch; only ``counters`` rows per partition cross the
+    shuffle."""
     def summarise(batches):
         counts = None
         for pdf in batches:
             vc = pdf["movie_id"].value_counts()
             counts = vc if counts is None else counts.add(vc, fill_value=0)
+            if len(counts) > counters:
+                counts = counts.sort_values(ascending=False)
+                counts = counts.iloc[:counters] - counts.iloc[counters]
         if counts is None or counts.empty:
             return
-        counts = counts.sort_values(ascending=False)
-        if len(counts) > counters:
-            cut = counts.iloc[counters]
-            counts = counts.iloc[:counters] - cut
-            counts = counts[counts > 0]
         yield pd.DataFrame({"movie_id": counts.index.astype("int64"), "counter": counts.to_numpy().astype("int64")})
 
     partial = ids.select("movie_id").mapInPandas(summarise, SUMMARY_SCHEMA)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import epoch_day
 from reelrank.functions.text import clean_title, split_genres, title_year
-from reelrank.operators.ranking import global_row_number
+from reelrank.operators.ranking import global_rank
 
 DETAIL_COLUMNS = ["title", "genres", "imdb_link", "imdb_score", "poster"]
 
@@ -44,7 +44,7 @@ def popular_movies(current: DataFrame, catalog: DataFrame, min_ratings: int = 50
     qualifying movies meet the catalog.  The rank is a distributed global row number.
     """
     joined = popular_set(current, catalog, min_ratings)
-    return global_row_number(joined, [F.desc("num_ratings"), F.desc("avg_rating"), F.asc("movie_id")])
+    return global_rank(joined, [F.desc("num_ratings"), F.desc("avg_rating"), F.asc("movie_id")])
 
 
 def explode_genres(catalog: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def movie_genres(catalog: DataFrame) -> DataFrame:
 def genre_counts(catalog: DataFrame) -> DataFrame:
     """``genre, num_movies, rank``: catalog movies per genre token over the whole catalog."""
     counts = movie_genres(catalog).groupBy("genre").agg(F.count(F.lit(1)).alias("num_movies"))
-    return global_row_number(counts, [F.desc("num_movies"), F.asc("genre")])
+    return global_rank(counts, [F.desc("num_movies"), F.asc("genre")])
 
 
 def frequent_genres(catalog: DataFrame, more_than: int = 50) -> DataFrame:

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 # URL prefix of a movie's external page; the padded id and a trailing slash follow.
 EXTERNAL_URL_PREFIX = "https://films.example.org/title/tt"
 EXTERNAL_ID_WIDTH = 7
+# Unlike $, \z doesn't match before a final line break.
+DIGITS_ONLY = r"^[0-9]+\z"
 
 
 def quarantine_links(links: DataFrame) -> DataFrame:
     """Link rows whose external id is empty or holds anything but ASCII digits."""
-    bad = F.col("imdb_id").isNull() | ~F.col("imdb_id").rlike("^[0-9]+$")
+    bad = F.col("imdb_id").isNull() | ~F.col("imdb_id").rlike(DIGITS_ONLY)
     return links.filter(bad).withColumn("reason", F.lit("malformed_imdb_id"))
 
 
@@ -21,7 +23,7 @@ def clean_links(links: DataFrame, catalog: DataFrame) -> DataFrame:
 
     ``matches_catalog`` is null for a movie missing from the catalog, else whether the
     catalog link equals the built URL (false when the catalog link is null)."""
-    good = links.filter(F.col("imdb_id").rlike("^[0-9]+$"))
+    good = links.filter(F.col("imdb_id").rlike(DIGITS_ONLY))
     padded = F.when(F.length("imdb_id") >= EXTERNAL_ID_WIDTH, F.col("imdb_id")).otherwise(
         F.lpad("imdb_id", EXTERNAL_ID_WIDTH, "0"))
     built = good.select("movie_id", padded.alias("imdb_id"), "tmdb_id").withColumn(

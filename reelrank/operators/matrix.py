@@ -1,12 +1,13 @@
-"""User rating vectors: sparse packed arrays, and the wide pivot for narrow item lists."""
+"""User rating vectors: sparse packed arrays, and feature vectors over a shared numbering of movies."""
 
 from __future__ import annotations
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-# Spark refuses to pivot into more distinct values than this without an explicit list.
-MAX_PIVOT_COLUMNS = 10000
+from reelrank.operators.ranking import global_rank
 
 
 def user_vectors(current: DataFrame) -> DataFrame:
@@ -23,19 +24,26 @@ def user_vectors(current: DataFrame) -> DataFrame:
         "norm")
 
 
-def pivot_ratings(current: DataFrame, movie_ids: list[int]) -> DataFrame:
-    """Wide matrix: one row per user, one column per listed movie (named by its id), unrated
-    cells 0.  Meant for narrow item lists; the sparse forms serve everything else."""
-    if len(movie_ids) > MAX_PIVOT_COLUMNS:
-        raise ValueError(f"pivot of {len(movie_ids)} movies exceeds {MAX_PIVOT_COLUMNS} columns")
-    wide = (current.select("user_id", "movie_id", "rating")
-                   .groupBy("user_id").pivot("movie_id", list(movie_ids)).agg(F.first("rating")))
-    return wide.na.fill(0.0)
+def number_movies(current: DataFrame) -> DataFrame:
+    """``movie_id, number``: rated movies numbered 0, 1, ... by ascending id, without gaps."""
+    return (global_rank(current.select("movie_id").distinct(), [F.asc("movie_id")], name="number")
+            .withColumn("number", F.col("number") - 1))
 
 
-def assemble_vectors(wide: DataFrame, output_col: str = "features") -> DataFrame:
-    """Pack the item columns of a pivot into one MLlib vector per user."""
-    from pyspark.ml.feature import VectorAssembler
+def feature_vectors(current: DataFrame, numbers: DataFrame) -> DataFrame:
+    """``user_id, size, indices, values``: each user's ratings as a sparse vector over the numbered movies."""
+    size = numbers.select(F.count(F.lit(1)).cast("int")).scalar()
+    packed = (current.join(numbers, "movie_id").groupBy("user_id")
+              .agg(F.array_sort(F.collect_list(F.struct("number", "rating"))).alias("entries")))
+    return packed.select("user_id", size.alias("size"), F.col("entries.number").alias("indices"),
+                         F.col("entries.rating").alias("values"))
 
-    inputs = [c for c in wide.columns if c != "user_id"]
-    return VectorAssembler(inputCols=inputs, outputCol=output_col).transform(wide).select("user_id", output_col)
+
+def as_ml_vectors(vectors: DataFrame, path: str) -> DataFrame:
+    """``user_id, features`` with the vector type of Spark's learning algorithms, written at ``path``.
+
+    A sparse vector is stored as a struct of this form, so the written table reads back as vectors."""
+    stored = F.struct(F.lit(0).cast("tinyint").alias("type"), "size", "indices", "values")
+    vectors.select("user_id", stored.alias("features")).write.mode("overwrite").parquet(path)
+    schema = StructType([StructField("user_id", LongType()), StructField("features", VectorUDT())])
+    return vectors.sparkSession.read.schema(schema).parquet(path)

@@ -14,13 +14,13 @@ MICROS_PER_DAY = 86_400_000_000
 
 
 def rating_distribution(spark: SparkSession, current: DataFrame) -> DataFrame:
-    """Ten rows, one per half-star value, with counts and shares of current ratings."""
+    """Ten rows, one per half-star value, with counts and shares of current ratings; shares are null without ratings."""
     scale = spark.createDataFrame([(v,) for v in HALF_STARS], "rating double")
     counts = current.groupBy("rating").agg(F.count(F.lit(1)).alias("n"))
     joined = scale.join(counts, "rating", "left").withColumn("num_ratings", F.coalesce("n", F.lit(0)))
     total = F.sum("num_ratings").over(Window.partitionBy())
     return joined.select("rating", F.col("num_ratings").cast("bigint"),
-                         (F.col("num_ratings") / total).alias("share"))
+                         F.try_divide("num_ratings", total).alias("share"))
 
 
 def monthly_activity(current_epoch: DataFrame) -> DataFrame:

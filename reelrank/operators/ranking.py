@@ -31,10 +31,15 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") ->
                    F.lit(0)))
     pos_in_partition = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
     return (sorted_df.join(F.broadcast(offsets.select("_pid", "_offset")), "_pid")
-                     .withColumn(name, (F.col("_offset") + pos_in_partition + 1).cast("int"))
+                     .withColumn(name, (F.col("_offset") + pos_in_partition + 1).cast("bigint"))
                      .drop("_pid", "_mid", "_offset"))
 
 
+def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
+    """As :func:`global_row_number`, with an INT rank: for result lists, not for rows of a log."""
+    return global_row_number(df, order, name).withColumn(name, F.col(name).cast("int"))
+
+
 def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int,
                     name: str = "rank") -> DataFrame:
     """Keep the first ``k`` rows of each group by ``order`` and number them 1..k.

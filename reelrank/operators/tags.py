@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import epoch_to_timestamp
 from reelrank.functions.text import normalize_text
-from reelrank.operators.ranking import global_row_number, top_k_per_group
+from reelrank.operators.ranking import global_rank, top_k_per_group
 
 TAG_KEY = ["user_id", "movie_id", "tag_norm"]
 
@@ -43,7 +43,7 @@ def tag_usage(tags: DataFrame) -> DataFrame:
 
 def tag_counts(tags: DataFrame) -> DataFrame:
     """Tag usage ranked by uses, then tag text (binary order)."""
-    return global_row_number(tag_usage(tags), [F.desc("num_uses"), F.asc("tag_norm")])
+    return global_rank(tag_usage(tags), [F.desc("num_uses"), F.asc("tag_norm")])
 
 
 def movie_tag_users(tags: DataFrame) -> DataFrame:
@@ -63,5 +63,5 @@ def movies_by_tag(tags: DataFrame, catalog: DataFrame, tag: str) -> DataFrame:
     """Catalog movies carrying ``tag`` (compared in normal form), ranked by distinct users."""
     wanted = movie_tag_users(tags).filter(F.col("tag_norm") == normalize_text(F.lit(tag)))
     joined = wanted.join(catalog.select("movie_id", "title"), "movie_id")
-    ranked = global_row_number(joined, [F.desc("num_users"), F.asc("movie_id")])
+    ranked = global_rank(joined, [F.desc("num_users"), F.asc("movie_id")])
     return ranked.select("movie_id", "title", "num_users", "rank")

@@ -214,6 +214,12 @@ def diverse_slate_top(spark: SparkSession, data_dir: str) -> DataFrame:
                                     catalog, popular(spark, data_dir))
 
 
+def diverse_slate_top_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As :func:`diverse_slate_top`, never repeating a title within a slate."""
+    return slates.diverse_slate_top(tables.read_slate_requests(spark, data_dir).select("slate_id"),
+                                    tables.read_catalog(spark, data_dir), popular(spark, data_dir), distinct=True)
+
+
 DIVERSE_SLATE_TOP_CTE = f"""{POPULAR_CTE},
 all_genres AS (SELECT DISTINCT unnest(string_split(genres, '|')) AS genre
                FROM movie_catalog WHERE genres IS NOT NULL),
@@ -252,3 +258,23 @@ SELECT s.slate_id, s.position, s.movie_id, c.title, c.imdb_link,
        concat('How do you rate ', c.title, '?') AS question
 FROM slate_top s JOIN movie_catalog c USING (movie_id)
 """
+
+
+def genre_slate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per frequent genre, how often slates offered it and how often its movie was rated rather than not seen."""
+    return slates.genre_coverage(tables.read_slate_offers(spark, data_dir), tables.read_slate_requests(spark, data_dir),
+                                 prof.latest_answers(tables.read_rating_answers(spark, data_dir)),
+                                 cat.frequent_genres(tables.read_catalog(spark, data_dir)))
+
+
+GENRE_SLATE_COVERAGE_SQL = f"""
+WITH {SAMPLED_GENRES_CTE}, {LATEST_ANSWERS_CTE},
+outcomes AS (SELECT o.genre, a.value FROM slate_offers o LEFT JOIN slate_requests s USING (slate_id)
+             LEFT JOIN latest_answers a ON a.session_id = s.session_id AND a.movie_id = o.movie_id),
+counts AS (SELECT f.genre, count(o.genre) AS num_offers, count(*) FILTER (value >= 1) AS num_rated,
+                  count(*) FILTER (value = 0) AS num_unseen
+           FROM frequent f LEFT JOIN outcomes o ON o.genre = f.genre GROUP BY f.genre)
+SELECT *, num_offers - num_rated - num_unseen AS num_unanswered,
+       CASE WHEN num_rated + num_unseen > 0 THEN num_rated / (num_rated + num_unseen) END AS rated_share
+FROM counts
+"""

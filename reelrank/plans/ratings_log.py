@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelrank import config
 from reelrank.operators import current as cur
 from reelrank.operators import evaluation as ev
 from reelrank.operators import approx, matrix, quality
 from reelrank.plans.common import CURRENT_CTE, HALF_STARS_SQL, current_ratings, current_with_epoch
-from reelrank.sources import tables
+from reelrank.sources import sinks, tables
 
 
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,16 +252,36 @@ FROM current_ratings GROUP BY user_id
 """
 
 
-def pivot_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wide user-by-movie matrix with one column per rated movie and zeros for unrated cells.
+def rating_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's current ratings as a sparse vector over a shared numbering of all rated movies.
 
-    The column list is every movie with a current rating; the list itself is collected, as a
-    pivot needs its columns before planning, and is bounded by the catalog size."""
+    The numbering and the vectors, in the form that learning algorithms take, are written as tables."""
     current = current_ratings(spark, data_dir)
-    ids = [r[0] for r in current.select("movie_id").distinct().orderBy("movie_id").collect()]
-    return matrix.pivot_ratings(current, ids)
+    numbers = sinks.write_table(matrix.number_movies(current), config.output_dir(spark, data_dir, "movie_numbers"))
+    vectors = matrix.feature_vectors(current, numbers)
+    stored = matrix.as_ml_vectors(vectors, config.output_dir(spark, data_dir, "rating_vectors"))
+    unpacked = F.unwrap_udt("features")
+    return stored.select("user_id", *[unpacked[c].alias(c) for c in ("size", "indices", "values")])
+
+
+RATING_FEATURE_VECTORS_SQL = f"""
+WITH {CURRENT_CTE},
+numbers AS (SELECT movie_id, CAST(row_number() OVER (ORDER BY movie_id) - 1 AS INTEGER) AS number
+            FROM (SELECT DISTINCT movie_id FROM current_ratings))
+SELECT user_id, (SELECT CAST(count(*) AS INTEGER) FROM numbers) AS size,
+       list(number ORDER BY number) AS indices, list(rating ORDER BY number) AS "values"
+FROM current_ratings JOIN numbers USING (movie_id) GROUP BY user_id
+"""
 
 
+def pivot_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user-by-movie rating matrix: one row per user, whose vector has a place for every rated movie.
+
+    Unrated places are zero and take no room, so there is no limit on the number of movies."""
+    current = current_ratings(spark, data_dir)
+    vectors = matrix.feature_vectors(current, matrix.number_movies(current))
+    return matrix.as_ml_vectors(vectors, config.output_dir(spark, data_dir, "rating_matrix"))
+
 
 def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per movie, an estimate of its distinct users from a HyperLogLog sketch."""

@@ -40,6 +40,13 @@ SLATE_REQUESTS = T.StructType([
     T.StructField("refresh_no", T.IntegerType()),
 ])
 
+SLATE_OFFERS = T.StructType([
+    T.StructField("slate_id", T.LongType()),
+    T.StructField("position", T.IntegerType()),
+    T.StructField("genre", T.StringType()),
+    T.StructField("movie_id", T.LongType()),
+])
+
 RATING_ANSWERS = T.StructType([
     T.StructField("session_id", T.LongType()),
     T.StructField("movie_id", T.LongType()),
@@ -54,6 +61,7 @@ TABLES = {
     "movie_links": LINKS,
     "movie_tags": TAGS,
     "slate_requests": SLATE_REQUESTS,
+    "slate_offers": SLATE_OFFERS,
     "rating_answers": RATING_ANSWERS,
 }
 

@@ -50,3 +50,7 @@ def read_slate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_rating_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "rating_answers")
+
+
+def read_slate_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "slate_offers")

@@ -14,7 +14,7 @@ import pytest
 from reelrank import config
 
 TABLE_NAMES = ["movie_ratings", "movie_catalog", "movie_links", "movie_tags",
-               "slate_requests", "rating_answers"]
+               "slate_requests", "slate_offers", "rating_answers"]
 
 
 def data_root() -> str:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from reelrank.operators import approx
 from reelrank.plans import ratings_log as rl
 from tests.conftest import duck_run, to_pandas
 
@@ -31,3 +32,8 @@ def test_top_movies_within_bounds(spark, request, folder):
     assert set(must) <= set(got.index)
     assert not (set(never) & set(got.index))
     assert exact.idxmax() in got.index
+
+
+def test_a_summary_that_cuts_still_lists_enough_movies(spark):
+    events = spark.range(5001).selectExpr("id AS movie_id", "4.0D AS rating").coalesce(1)
+    assert approx.approx_top_movies(events).count() == 100

@@ -167,7 +167,7 @@ def test_exact_neighbours_match_brute_force(spark, seed, threshold):
     rows = sorted(rows)
     base = spark.createDataFrame(rows, "uid long, movie_id long, rating double")
     query = base.withColumnRenamed("uid", "qid")
-    got = top_k_cosine(query, base, k=5, hot_threshold=threshold, exclude_self=True, start_depth=2, growth=2)
+    got = top_k_cosine(query, base, k=5, hot_threshold=threshold, exclude_self=True)
     have = {}
     for r in got.orderBy("qid", "rank").collect():
         have.setdefault(r.qid, []).append(r.uid)
@@ -178,6 +178,16 @@ def test_exact_neighbours_match_brute_force(spark, seed, threshold):
     assert all(list(r) == list(range(1, len(r) + 1)) for r in ranks)
 
 
+@pytest.mark.parametrize("threshold", [1, 3, 10, 1000])
+def test_neighbour_ties_go_to_the_lower_id_at_any_threshold(spark, threshold):
+    rated = {10: [100, 200], 500: [100, 1], 501: [100, 1], **{u: [100] for u in range(1000, 1006)},
+             **{u: [200] for u in range(2000, 2006)}}
+    base = spark.createDataFrame([(u, m, 5.0) for u, ms in rated.items() for m in ms], "uid long, movie_id long, rating double")
+    query = spark.createDataFrame([(1, m, 5.0) for m in (100, 200, 1)], "qid long, movie_id long, rating double")
+    got = top_k_cosine(query, base, k=2, hot_threshold=threshold).orderBy("rank").collect()
+    assert [r.uid for r in got] == [10, 500]
+
+
 def test_pairwise_cosine_is_symmetric(ratings):
     sims = {(r.movie_a, r.movie_b): r.similarity for r in similarity.item_cosine(ratings).collect()}
     for (a, b), s in sims.items():

@@ -2,6 +2,7 @@
 
 import pytest
 
+from reelrank.operators import links
 from reelrank.plans import ingest
 from reelrank.plans.common import CURRENT_CTE
 from tests.conftest import check_against_sql, duck_run, to_pandas
@@ -50,3 +51,8 @@ def test_ingest_catalog(spark, odd):
 def test_current_ratings_cte_is_shared(odd):
     n = duck_run(odd, f"WITH {CURRENT_CTE} SELECT count(*) AS n FROM current_ratings")["n"][0]
     assert n > 0
+
+
+def test_an_external_id_with_a_line_break_is_quarantined(spark):
+    rows = spark.createDataFrame([(1, "0123\n", 5), (2, "0123", 6)], "movie_id long, imdb_id string, tmdb_id long")
+    assert [r.movie_id for r in links.quarantine_links(rows).collect()] == [1]

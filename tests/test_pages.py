@@ -19,6 +19,7 @@ CASES = [
     (pages.random_movie_per_genre, pages.RANDOM_MOVIE_PER_GENRE_SQL, None),
     (pages.diverse_slate_top, pages.DIVERSE_SLATE_TOP_SQL, None),
     (pages.slate_cards, pages.SLATE_CARDS_SQL, None),
+    (pages.genre_slate_coverage, pages.GENRE_SLATE_COVERAGE_SQL, None),
 ]
 
 
@@ -59,3 +60,21 @@ def test_diverse_slate_random_against_a_direct_loop(spark, request, folder):
     assert len(want) > 0
     per_slate = got.groupby("slate_id")["title"].agg(lambda t: len(set(t)) == len(t))
     assert per_slate.all()
+
+
+def test_distinct_top_slates_take_the_next_best_title(spark, sf01):
+    """Replays the rule over the drawn genres in plain Python."""
+    got = to_pandas(pages.diverse_slate_top_distinct(spark, sf01))
+    popular = to_pandas(movies.popular_movies(spark, sf01)).sort_values(
+        ["num_ratings", "avg_rating", "movie_id"], ascending=[False, False, True])
+    genres = duck_run(sf01, "SELECT DISTINCT unnest(string_split(genres, '|')) AS g FROM movie_catalog WHERE genres IS NOT NULL")["g"]
+    best = {g: [(m.movie_id, m.title) for m in popular.itertuples() if m.genres is not None and g in m.genres] for g in genres}
+    want = []
+    for s in duck_run(sf01, "SELECT slate_id FROM slate_requests")["slate_id"]:
+        taken = set()
+        for pos, g in enumerate(sorted(genres, key=lambda g: (h(f"{s}:{g}"), g.encode("utf-8")))[:3], start=1):
+            free = [m for m in best[g] if m[1] not in taken]
+            if free:
+                taken.add(free[0][1])
+                want.append((s, pos, g, *free[0]))
+    assert sorted(zip(got.slate_id, got.position, got.genre, got.movie_id, got.title)) == sorted(want)

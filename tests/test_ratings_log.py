@@ -2,6 +2,7 @@
 
 import pytest
 
+from reelrank.operators import quality
 from reelrank.plans import movies, ratings_log as rl
 from tests.conftest import check_against_sql, to_pandas
 
@@ -20,6 +21,7 @@ CASES = [
     (rl.holdout_split, rl.HOLDOUT_SPLIT_SQL, None),
     (rl.baseline_rmse, rl.BASELINE_RMSE_SQL, None),
     (rl.user_vectors, rl.USER_VECTORS_SQL, ["user_id"]),
+    (rl.rating_feature_vectors, rl.RATING_FEATURE_VECTORS_SQL, ["user_id"]),
     (movies.parse_title_year, movies.PARSE_TITLE_YEAR_SQL, None),
     (movies.release_year_stats, movies.RELEASE_YEAR_STATS_SQL, None),
 ]
@@ -54,10 +56,15 @@ def test_catalog_issues(spark, request, folder):
     check_against_sql(rl.catalog_issues(spark, data_dir), data_dir, rl.CATALOG_ISSUES_SQL)
 
 
-def test_pivot_matches_sparse_vectors(spark, sf001):
-    wide = to_pandas(rl.pivot_ratings(spark, sf001)).set_index("user_id")
-    vectors = to_pandas(rl.user_vectors(spark, sf001)).set_index("user_id")
-    assert set(wide.index) == set(vectors.index)
-    for uid, row in vectors.iterrows():
-        dense = wide.loc[uid]
-        assert dense[dense != 0].to_dict() == {str(m): r for m, r in zip(row["movie_ids"], row["ratings"])}
+def test_rating_matrix_matches_feature_vectors(spark, sf001):
+    matrix = {r.user_id: r.features for r in rl.pivot_ratings(spark, sf001).collect()}
+    vectors = rl.rating_feature_vectors(spark, sf001).collect()
+    assert len(vectors) == len(matrix) > 0
+    for v in vectors:
+        assert matrix[v.user_id].size == v.size
+        assert list(matrix[v.user_id].indices) == v.indices and list(matrix[v.user_id].values) == v["values"]
+
+
+def test_distribution_of_an_empty_log_has_ten_rows(spark):
+    rows = quality.rating_distribution(spark, spark.createDataFrame([], "rating double")).collect()
+    assert len(rows) == 10 and all(r.num_ratings == 0 and r.share is None for r in rows)
