@@ -65,7 +65,7 @@ def coded(texts: list[str], codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     parts, starts, at = [], [], 0
     for text in texts:
         c = codes[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")]
-        c = np.concatenate(([0], c[np.append(True, c[:-1] != 0)[:len(c)] | (c != 0)]))
+        c = np.concatenate((np.zeros(1, np.uint8), c[np.append(True, c[:-1] != 0)[:len(c)] | (c != 0)]))
         starts.append(at)
         parts.append(c)
         at += len(c)
