@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm.corpus import materialised, table
+from reelrank.llm.corpus import materialised, release_finished_steps, table
 
 LENGTH = 400
 #: Bytes that decide on a phrase border, and bytes from it by which phrases are first compared.
@@ -143,6 +143,7 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
     for finer in LEVELS[1:]:
         again = found.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
         found = materialised(found.join(again, "core"))
+        release_finished_steps(docs.sparkSession)
         spans = found.groupBy("span").agg(F.count("*").alias("n"), F.min("core").alias("core"),
                                           F.min(F.struct("doc_key", "border", "near", "far")).alias("at"))
         copied.append(found.join(spans.where("n > 1").select("span"), "span").select("doc_key", *run))
