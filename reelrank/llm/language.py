@@ -76,7 +76,7 @@ def suffix_automaton(symbols: list[int], width: int) -> np.ndarray:
     """Transitions of the suffix automaton, one row of ``width`` per state; state 0 is the start.
 
     A missing transition leads where the start's does, with ``RESTART`` added: a phrase ends there
-    and the symbol begins the next one.
+    and the symbol begins the next one.  A symbol that the sample lacks costs a phrase and is skipped.
     """
     following: list[dict[int, int]] = [{}]
     link, length, last = [-1], [0], 0

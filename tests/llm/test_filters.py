@@ -85,7 +85,8 @@ def test_longest_phrases_match_a_direct_parse():
                 at, phrases = 0, phrases + 1
                 for end in range(1, len(block) + 1):
                     if block[at:end] not in known:
-                        at, phrases = end - 1, phrases + 1
+                        # A letter that the sample lacks costs a phrase and is skipped.
+                        at, phrases = end - (block[end - 1:end] in known), phrases + 1
             assert counts[t, k] == phrases
 
 
