@@ -132,31 +132,38 @@ class Scanner:
         self.keywords.make_automaton()
 
     def detections(self, line: str) -> list[tuple[str, float, int, int]]:
-        """``(label, score, start, end)`` of what remains after suppression, by falling rank."""
+        """``(label, score, start, end)`` of what remains after suppression, in text order."""
         if not any(word in line for word in GATE):
             return []
         admitted = set().union(*{found for _, found in self.keywords.iter(line)})
-        kept: list[tuple[str, float, int, int]] = []
-        for i in sorted(admitted):
-            rule = self.rules[i]
-            kept += [(rule.label, rule.score, *m.span(), rule.rank) for m in rule.pattern.finditer(line)]
-        kept.sort(key=lambda d: (-d[4], d[2] - d[3], d[2], d[0]))
+        found = [(m.start(), -m.end(), -rule.rank, rule.label, rule.score)
+                 for rule in (self.rules[i] for i in admitted) for m in rule.pattern.finditer(line)]
         out: list[tuple[str, float, int, int]] = []
-        for label, score, start, end, _ in kept:
-            if not any(a <= start and end <= b and (label != other or (a, b) != (start, end)) or
-                       (label, start, end) == (other, a, b) for other, _, a, b in out):
-                out.append((label, score, start, end))
+        reach = dict.fromkeys({d[2] for d in found}, 0)
+        # In this order, whatever contains a detection comes before it, so the furthest end of each rank decides.
+        for start, end, rank, label, score in sorted(found):
+            if all(r > rank or furthest < -end for r, furthest in reach.items()):
+                out.append((label, score, start, -end))
+            reach[rank] = max(reach[rank], -end)
         return out
 
 
+def word_numbers(line: str, places: list[int]) -> list[int]:
+    """The number of spaces before each of the rising ``places``."""
+    out, count, read = [], 0, 0
+    for at in places:
+        count += line.count(" ", read, at)
+        read = at
+        out.append(count)
+    return out
+
+
 def base_places(line: str) -> list[tuple[int, str]]:
     """First word and label of every place of a base phrase."""
     out = []
     for phrase, label in BASE.items():
-        at = line.find(f" {phrase} ")
-        while at >= 0:
-            out.append((line.count(" ", 0, at), label))
-            at = line.find(f" {phrase} ", at + 1)
+        places = [m.start() for m in re.finditer(f"(?= {phrase} )", line)]
+        out += [(word, label) for word in word_numbers(line, places)]
     return out
 
 
@@ -177,13 +184,14 @@ def licence_notices(text: Column) -> Column:
                 line = spaced(text)
                 base = base_places(line)
                 found = scanner.detections(line)
+                words = word_numbers(line, [d[2] for d in found])
                 starts = [at for at, _ in base]
                 labels = {label for _, label in base}
                 rows.append((max(0, line.count(" ") - 1), len(base), min(starts, default=None), max(starts, default=None),
                              ",".join(sorted(labels)), ",".join(sorted(labels | {d[0] for d in found})),
                              max([1.0 if base else 0.0, *(d[1] for d in found)]),
-                             [{"label": d[0], "score": d[1], "word": line.count(" ", 0, d[2]) - 1,
-                               "words": line.count(" ", d[2], d[3]) + 1} for d in found]))
+                             [{"label": d[0], "score": d[1], "word": word - 1,
+                               "words": line.count(" ", d[2], d[3]) + 1} for word, d in zip(words, found)]))
             frame = pd.DataFrame(rows, index=texts.index, columns=[
                 "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score", "detections"])
             yield frame.astype({"first_word": "Int64", "last_word": "Int64"})
