@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,13 +13,26 @@ from reelrank.operators import current as cur
 from reelrank.operators import links as lk
 from reelrank.operators import tags as tg
 from reelrank.plans.common import CURRENT_CTE
-from reelrank.sources import sinks, tables
+from reelrank.sources import csv, sinks, tables
 
 # Rows that arrived before 2025-01-01 00:00 UTC (epoch seconds) form the initial table.
 UPSERT_CUTOFF_EPOCH = 1735689600
 DEFAULT_TAG = "Slow  Burn "
 
 
+def load_csv_exports(spark: SparkSession, ratings_path: str, catalog_path: str, data_dir: str,
+                     arrived_at: datetime) -> None:
+    """Turn the site's CSV exports into the ``movie_ratings`` and ``movie_catalog`` tables of the new
+    data folder ``data_dir``, which every job on ratings and movies can then read.
+
+    ``arrived_at`` becomes the arrival time of all ratings.  Tables that exist already are not
+    replaced: Spark raises an error instead.
+    """
+    ratings = csv.read_ratings_csv(spark, ratings_path).withColumn("ingested_at", F.lit(arrived_at))
+    ratings.write.parquet(f"{data_dir}/movie_ratings.parquet")
+    csv.read_catalog_csv(spark, catalog_path).write.parquet(f"{data_dir}/movie_catalog.parquet")
+
+
 def ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw ratings log, quarantine invalid ratings with their reason, and write the
     current-ratings table (one row per user and movie).  A rerun rewrites the same table."""

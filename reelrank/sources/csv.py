@@ -22,8 +22,8 @@ CATALOG_HEADER = {"movieId": "movie_id", "title": "title", "genres": "genres", "
                   "IMDB Score": "imdb_score", "Poster": "poster"}
 
 
-def _read_strings(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.options(**READ_OPTIONS).option("inferSchema", "false").csv(path)
+def _read_strings(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    return spark.read.options(**READ_OPTIONS | {"multiLine": str(multi_line).lower()}).csv(path)
 
 
 def _rename(df: DataFrame, header: dict[str, str]) -> DataFrame:
@@ -33,8 +33,9 @@ def _rename(df: DataFrame, header: dict[str, str]) -> DataFrame:
 
 def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
     """A headed ratings CSV (userId, movieId, rating, timestamp) as a ratings log; the arrival
-    time is unknown in such a file and left null."""
-    df = _rename(_read_strings(spark, path), RATINGS_HEADER)
+    time is unknown in such a file and left null.  Its fields hold no line breaks, so Spark splits
+    a large file among tasks."""
+    df = _rename(_read_strings(spark, path, multi_line=False), RATINGS_HEADER)
     if "ingested_at" not in df.columns:
         df = df.withColumn("ingested_at", F.lit(None).cast("timestamp"))
     for f in schemas.RATINGS_LOG.fields:

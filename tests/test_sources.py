@@ -3,10 +3,14 @@ null versus empty text, and columns bound by header name in any order."""
 
 import os
 import tempfile
+from datetime import datetime, timezone
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import Row
 
 from reelrank import schemas
+from reelrank.plans import ingest, movies
 from reelrank.sources import csv as csv_source
 from reelrank.sources import sinks
 
@@ -38,6 +42,24 @@ def test_ratings_csv(spark):
         [f.name for f in schemas.RATINGS_LOG.fields]
 
 
+def test_jobs_run_on_loaded_csv_exports(spark):
+    folder = tempfile.mkdtemp(prefix="reelrank-csv-")
+    ratings, catalog = os.path.join(folder, "ratings.csv"), os.path.join(folder, "catalog.csv")
+    # Made-up exports.
+    with open(ratings, "w", encoding="utf-8") as f:
+        f.write("userId,movieId,rating,timestamp\n1,2,2.5,1260759144\n2,2,3.5,1260759179\n3,2,,1260759179\n")
+    with open(catalog, "w", encoding="utf-8") as f:
+        f.write('movieId,title,genres\n2,"Beta,\nThe (1999)",Action\n3,Gamma (2001),Comedy\n')
+    data_dir, arrived_at = os.path.join(folder, "data"), datetime(2026, 1, 2, tzinfo=timezone.utc)
+    ingest.load_csv_exports(spark, ratings, catalog, data_dir, arrived_at)
+    stats = {r.movie_id: r for r in movies.movie_stats(spark, data_dir).collect()}
+    assert stats[2].num_ratings == 2 and stats[2].avg_rating == 3.0
+    arrivals = ingest.ingest_ratings(spark, data_dir).selectExpr("unix_seconds(ingested_at) AS s").distinct().collect()
+    assert [r.s for r in arrivals] == [int(arrived_at.timestamp())]
+    with pytest.raises(AnalysisException):
+        ingest.load_csv_exports(spark, ratings, catalog, data_dir, arrived_at)
+
+
 def test_csv_sink_round_trip(spark):
     rows = [Row(profile_id=1, rank=1, movie_id=2, title=" Beta, The (1999) ", genres=None,
                 imdb_link="", imdb_score=0.1 + 0.2, score=4.333333333333333, support=3),
