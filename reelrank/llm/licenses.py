@@ -1,7 +1,7 @@
 """Finds licence notices in texts with ordered signature rules.
 
 Rules are regular expressions over a text's folded words, so line breaks and punctuation don't
-matter.  A keyword automaton reads each text once and selects the few licences whose rules can match.
+matter.  An automaton of phrases, derived from the rules, reads each text once and selects the few rules that can match.
 Rules are ordered: a licence identifier tag outranks a grant, a grant outranks a link, and a link
 outranks a bare name.  A detection that lies inside one of an equal or higher rank is suppressed,
 so a text under the "GNU Lesser General Public License v3" is not also reported as under the GPL.
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import ahocorasick
@@ -26,70 +27,70 @@ BASE = {"mit license": "mit", "apache license": "apache", "general public licens
 
 L = "licen[cs]e"
 V = "(?: v| version)? ?"
-#: Label, the keyword that any notice of the licence has, its name, identifier and address as patterns over words.
+#: Label of each licence, and its name, identifier and address as patterns over words.
 SIGNATURES = [
-    ("mit", "mit", f"mit(?: x11| expat)? {L}", "mit", "opensource org licenses mit"),
-    ("apache-2.0", "apache", f"apache(?: software)? {L}{V}2(?: 0)?", "apache 2 0", "apache org licenses license 2 0"),
-    ("apache-1.1", "apache", f"apache(?: software)? {L}{V}1 1", "apache 1 1", "apache org licenses license 1 1"),
-    ("gpl-1.0", "gnu|gpl", f"(?:gnu )?(?:general public {L}|gpl){V}1(?: 0)?", "gpl 1 0", "gnu org licenses(?: old licenses)? gpl 1 0"),
-    ("gpl-2.0", "gnu|gpl", f"(?:gnu )?(?:general public {L}|gpl){V}2(?: 0)?", "gpl 2 0", "gnu org licenses(?: old licenses)? gpl 2 0"),
-    ("gpl-3.0", "gnu|gpl", f"(?:gnu )?(?:general public {L}|gpl){V}3(?: 0)?", "gpl 3 0", "gnu org licenses gpl 3 0"),
-    ("lgpl-2.0", "gnu|lgpl", f"(?:gnu )?(?:library general public {L}|lgpl){V}2(?: 0)?", "lgpl 2 0", "gnu org licenses old licenses lgpl 2 0"),
-    ("lgpl-2.1", "gnu|lgpl|lesser", f"(?:gnu )?(?:lesser general public {L}|lgpl){V}2 1", "lgpl 2 1", "gnu org licenses(?: old licenses)? lgpl 2 1"),
-    ("lgpl-3.0", "gnu|lgpl|lesser", f"(?:gnu )?(?:lesser general public {L}|lgpl){V}3(?: 0)?", "lgpl 3 0", "gnu org licenses lgpl 3 0"),
-    ("agpl-3.0", "affero|agpl", f"(?:gnu )?(?:affero general public {L}|agpl){V}3(?: 0)?", "agpl 3 0", "gnu org licenses agpl 3 0"),
-    ("gfdl-1.3", "gnu|gfdl", f"(?:gnu )?free documentation {L}{V}1 3", "gfdl 1 3", "gnu org licenses fdl 1 3"),
-    ("bsd-2-clause", "bsd", f"(?:simplified bsd|bsd 2 clause|2 clause bsd)(?: {L})?", "bsd 2 clause", "opensource org licenses bsd 2 clause"),
-    ("bsd-3-clause", "bsd", f"(?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd)(?: {L})?", "bsd 3 clause", "opensource org licenses bsd 3 clause"),
-    ("bsd-4-clause", "bsd", f"(?:original bsd|bsd 4 clause|4 clause bsd)(?: {L})?", "bsd 4 clause", "spdx org licenses bsd 4 clause"),
-    ("0bsd", "bsd|0bsd", f"(?:zero clause bsd|bsd zero clause|0bsd)(?: {L})?", "0bsd", "opensource org licenses 0bsd"),
-    ("isc", "isc", f"isc {L}", "isc", "opensource org licenses isc"),
-    ("mpl-1.1", "mozilla|mpl", f"(?:mozilla public {L}|mpl){V}1 1", "mpl 1 1", "mozilla org mpl 1 1"),
-    ("mpl-2.0", "mozilla|mpl", f"(?:mozilla public {L}|mpl){V}2(?: 0)?", "mpl 2 0", "mozilla org mpl 2 0"),
-    ("epl-1.0", "eclipse|epl", f"(?:eclipse public {L}|epl){V}1(?: 0)?", "epl 1 0", "eclipse org legal epl v10"),
-    ("epl-2.0", "eclipse|epl", f"(?:eclipse public {L}|epl){V}2(?: 0)?", "epl 2 0", "eclipse org legal epl 2 0"),
-    ("edl-1.0", "eclipse", f"eclipse distribution {L}{V}1(?: 0)?", "edl 1 0", "eclipse org org documents edl v10"),
-    ("cddl-1.0", "cddl|distribution", f"(?:common development and distribution {L}|cddl){V}1(?: 0)?", "cddl 1 0", "opensource org licenses cddl 1 0"),
-    ("cddl-1.1", "cddl|distribution", f"(?:common development and distribution {L}|cddl){V}1 1", "cddl 1 1", "glassfish java net public cddl gpl 1 1"),
-    ("cpl-1.0", "common", f"common public {L}{V}1(?: 0)?", "cpl 1 0", "opensource org licenses cpl1 0"),
-    ("bsl-1.0", "boost|bsl", f"boost software {L}(?:{V}1(?: 0)?)?", "bsl 1 0", "boost org license 1 0"),
-    ("busl-1.1", "business|busl", f"business source {L}(?:{V}1 1)?", "busl 1 1", "mariadb com bsl11"),
-    ("sspl-1.0", "side|sspl", f"server side public {L}(?:{V}1(?: 0)?)?", "sspl 1 0", "mongodb com licensing server side public license"),
-    ("elastic-2.0", "elastic", f"elastic {L}{V}2(?: 0)?", "elastic 2 0", "elastic co licensing elastic license"),
-    ("artistic-1.0", "artistic", f"artistic {L}{V}1(?: 0)?", "artistic 1 0", "opensource org licenses artistic 1 0"),
-    ("artistic-2.0", "artistic", f"artistic {L}{V}2(?: 0)?", "artistic 2 0", "opensource org licenses artistic 2 0"),
-    ("unlicense", "unlicense", f"(?:the )?unlicense(?: {L})?", "unlicense", "unlicense org"),
-    ("wtfpl", "wtfpl|want", f"(?:wtfpl|do what the f[a-z]* you want to public {L})", "wtfpl", "wtfpl net"),
-    ("zlib", "zlib", f"zlib(?: libpng)? {L}", "zlib", "opensource org licenses zlib"),
-    ("libpng-2.0", "libpng", f"(?:png reference library|libpng) {L}{V}2(?: 0)?", "libpng 2 0", "libpng org pub png src libpng license"),
-    ("openssl", "openssl", f"openssl(?: project)? {L}", "openssl", "openssl org source license"),
-    ("python-2.0", "python|psf", f"(?:python(?: software foundation)?|psf) {L}(?:{V}2(?: 0)?)?", "python 2 0", "docs python org 3 license"),
-    ("php-3.01", "php", f"php {L}(?:{V}3 01)?", "php 3 01", "php net license 3 01"),
-    ("ruby", "ruby", f"ruby {L}", "ruby", "ruby lang org en about license"),
-    ("vim", "vim", f"vim {L}", "vim", "vimhelp org uganda"),
-    ("postgresql", "postgresql", f"postgresql {L}", "postgresql", "opensource org licenses postgresql"),
-    ("ncsa", "ncsa|illinois", f"(?:university of illinois ncsa|ncsa)(?: open source)? {L}", "ncsa", "opensource org licenses ncsa"),
-    ("ecl-2.0", "educational", f"educational community {L}{V}2(?: 0)?", "ecl 2 0", "opensource org licenses ecl 2 0"),
-    ("eupl-1.1", "eupl|union", f"(?:european union public {L}|eupl){V}1 1", "eupl 1 1", "joinup ec europa eu eupl 1 1"),
-    ("eupl-1.2", "eupl|union", f"(?:european union public {L}|eupl){V}1 2", "eupl 1 2", "joinup ec europa eu eupl 1 2"),
-    ("cecill-2.1", "cecill", f"cecill(?: free software)?(?: {L})?{V}2 1", "cecill 2 1", "cecill info licences licence cecill v2 1"),
-    ("osl-3.0", "open|osl", f"open software {L}{V}3(?: 0)?", "osl 3 0", "opensource org licenses osl 3 0"),
-    ("afl-3.0", "academic|afl", f"academic free {L}{V}3(?: 0)?", "afl 3 0", "opensource org licenses afl 3 0"),
-    ("ms-pl", "microsoft|ms", f"microsoft public {L}", "ms pl", "opensource org licenses ms pl"),
-    ("ms-rl", "microsoft|ms", f"microsoft reciprocal {L}", "ms rl", "opensource org licenses ms rl"),
-    ("upl-1.0", "universal|upl", f"universal permissive {L}(?:{V}1(?: 0)?)?", "upl 1 0", "oss oracle com licenses upl"),
-    ("ofl-1.1", "ofl|sil", f"(?:sil )?open font {L}(?:{V}1 1)?", "ofl 1 1", "scripts sil org ofl"),
-    ("odbl-1.0", "odbl|database", f"open(?: data commons)?(?: open)? database {L}(?:{V}1(?: 0)?)?", "odbl 1 0", "opendatacommons org licenses odbl"),
-    ("odc-by-1.0", "commons", f"open data commons attribution {L}", "odc by 1 0", "opendatacommons org licenses by"),
-    ("cc0-1.0", "cc0", f"(?:creative commons )?(?:cc0|zero)(?: 1 0)?(?: universal)?(?: public domain dedication)", "cc0 1 0", "creativecommons org publicdomain zero 1 0"),
-    *((f"cc-{short}-{v[0]}.{v[2]}", "cc|commons|creativecommons", f"(?:creative commons|cc) (?:{name}|{short.replace('-', ' ')})(?: {v[0]} {v[2]})(?: international| unported| generic)?(?: {L})?",
+    ("mit", f"mit(?: x11| expat)? {L}", "mit", "opensource org licenses mit"),
+    ("apache-2.0", f"apache(?: software)? {L}{V}2(?: 0)?", "apache 2 0", "apache org licenses license 2 0"),
+    ("apache-1.1", f"apache(?: software)? {L}{V}1 1", "apache 1 1", "apache org licenses license 1 1"),
+    ("gpl-1.0", f"(?:gnu )?(?:general public {L}|gpl){V}1(?: 0)?", "gpl 1 0", "gnu org licenses(?: old licenses)? gpl 1 0"),
+    ("gpl-2.0", f"(?:gnu )?(?:general public {L}|gpl){V}2(?: 0)?", "gpl 2 0", "gnu org licenses(?: old licenses)? gpl 2 0"),
+    ("gpl-3.0", f"(?:gnu )?(?:general public {L}|gpl){V}3(?: 0)?", "gpl 3 0", "gnu org licenses gpl 3 0"),
+    ("lgpl-2.0", f"(?:gnu )?(?:library general public {L}|lgpl){V}2(?: 0)?", "lgpl 2 0", "gnu org licenses old licenses lgpl 2 0"),
+    ("lgpl-2.1", f"(?:gnu )?(?:lesser general public {L}|lgpl){V}2 1", "lgpl 2 1", "gnu org licenses(?: old licenses)? lgpl 2 1"),
+    ("lgpl-3.0", f"(?:gnu )?(?:lesser general public {L}|lgpl){V}3(?: 0)?", "lgpl 3 0", "gnu org licenses lgpl 3 0"),
+    ("agpl-3.0", f"(?:gnu )?(?:affero general public {L}|agpl){V}3(?: 0)?", "agpl 3 0", "gnu org licenses agpl 3 0"),
+    ("gfdl-1.3", f"(?:gnu )?free documentation {L}{V}1 3", "gfdl 1 3", "gnu org licenses fdl 1 3"),
+    ("bsd-2-clause", f"(?:simplified bsd|bsd 2 clause|2 clause bsd)(?: {L})?", "bsd 2 clause", "opensource org licenses bsd 2 clause"),
+    ("bsd-3-clause", f"(?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd)(?: {L})?", "bsd 3 clause", "opensource org licenses bsd 3 clause"),
+    ("bsd-4-clause", f"(?:original bsd|bsd 4 clause|4 clause bsd)(?: {L})?", "bsd 4 clause", "spdx org licenses bsd 4 clause"),
+    ("0bsd", f"(?:zero clause bsd|bsd zero clause|0bsd)(?: {L})?", "0bsd", "opensource org licenses 0bsd"),
+    ("isc", f"isc {L}", "isc", "opensource org licenses isc"),
+    ("mpl-1.1", f"(?:mozilla public {L}|mpl){V}1 1", "mpl 1 1", "mozilla org mpl 1 1"),
+    ("mpl-2.0", f"(?:mozilla public {L}|mpl){V}2(?: 0)?", "mpl 2 0", "mozilla org mpl 2 0"),
+    ("epl-1.0", f"(?:eclipse public {L}|epl){V}1(?: 0)?", "epl 1 0", "eclipse org legal epl v10"),
+    ("epl-2.0", f"(?:eclipse public {L}|epl){V}2(?: 0)?", "epl 2 0", "eclipse org legal epl 2 0"),
+    ("edl-1.0", f"eclipse distribution {L}{V}1(?: 0)?", "edl 1 0", "eclipse org org documents edl v10"),
+    ("cddl-1.0", f"(?:common development and distribution {L}|cddl){V}1(?: 0)?", "cddl 1 0", "opensource org licenses cddl 1 0"),
+    ("cddl-1.1", f"(?:common development and distribution {L}|cddl){V}1 1", "cddl 1 1", "glassfish java net public cddl gpl 1 1"),
+    ("cpl-1.0", f"common public {L}{V}1(?: 0)?", "cpl 1 0", "opensource org licenses cpl1 0"),
+    ("bsl-1.0", f"boost software {L}(?:{V}1(?: 0)?)?", "bsl 1 0", "boost org license 1 0"),
+    ("busl-1.1", f"business source {L}(?:{V}1 1)?", "busl 1 1", "mariadb com bsl11"),
+    ("sspl-1.0", f"server side public {L}(?:{V}1(?: 0)?)?", "sspl 1 0", "mongodb com licensing server side public license"),
+    ("elastic-2.0", f"elastic {L}{V}2(?: 0)?", "elastic 2 0", "elastic co licensing elastic license"),
+    ("artistic-1.0", f"artistic {L}{V}1(?: 0)?", "artistic 1 0", "opensource org licenses artistic 1 0"),
+    ("artistic-2.0", f"artistic {L}{V}2(?: 0)?", "artistic 2 0", "opensource org licenses artistic 2 0"),
+    ("unlicense", f"(?:the )?unlicense(?: {L})?", "unlicense", "unlicense org"),
+    ("wtfpl", f"(?:wtfpl|do what the f[a-z]* you want to public {L})", "wtfpl", "wtfpl net"),
+    ("zlib", f"zlib(?: libpng)? {L}", "zlib", "opensource org licenses zlib"),
+    ("libpng-2.0", f"(?:png reference library|libpng) {L}{V}2(?: 0)?", "libpng 2 0", "libpng org pub png src libpng license"),
+    ("openssl", f"openssl(?: project)? {L}", "openssl", "openssl org source license"),
+    ("python-2.0", f"(?:python(?: software foundation)?|psf) {L}(?:{V}2(?: 0)?)?", "python 2 0", "docs python org 3 license"),
+    ("php-3.01", f"php {L}(?:{V}3 01)?", "php 3 01", "php net license 3 01"),
+    ("ruby", f"ruby {L}", "ruby", "ruby lang org en about license"),
+    ("vim", f"vim {L}", "vim", "vimhelp org uganda"),
+    ("postgresql", f"postgresql {L}", "postgresql", "opensource org licenses postgresql"),
+    ("ncsa", f"(?:university of illinois ncsa|ncsa)(?: open source)? {L}", "ncsa", "opensource org licenses ncsa"),
+    ("ecl-2.0", f"educational community {L}{V}2(?: 0)?", "ecl 2 0", "opensource org licenses ecl 2 0"),
+    ("eupl-1.1", f"(?:european union public {L}|eupl){V}1 1", "eupl 1 1", "joinup ec europa eu eupl 1 1"),
+    ("eupl-1.2", f"(?:european union public {L}|eupl){V}1 2", "eupl 1 2", "joinup ec europa eu eupl 1 2"),
+    ("cecill-2.1", f"cecill(?: free software)?(?: {L})?{V}2 1", "cecill 2 1", "cecill info licences licence cecill v2 1"),
+    ("osl-3.0", f"open software {L}{V}3(?: 0)?", "osl 3 0", "opensource org licenses osl 3 0"),
+    ("afl-3.0", f"academic free {L}{V}3(?: 0)?", "afl 3 0", "opensource org licenses afl 3 0"),
+    ("ms-pl", f"microsoft public {L}", "ms pl", "opensource org licenses ms pl"),
+    ("ms-rl", f"microsoft reciprocal {L}", "ms rl", "opensource org licenses ms rl"),
+    ("upl-1.0", f"universal permissive {L}(?:{V}1(?: 0)?)?", "upl 1 0", "oss oracle com licenses upl"),
+    ("ofl-1.1", f"(?:sil )?open font {L}(?:{V}1 1)?", "ofl 1 1", "scripts sil org ofl"),
+    ("odbl-1.0", f"open(?: data commons)?(?: open)? database {L}(?:{V}1(?: 0)?)?", "odbl 1 0", "opendatacommons org licenses odbl"),
+    ("odc-by-1.0", f"open data commons attribution {L}", "odc by 1 0", "opendatacommons org licenses by"),
+    ("cc0-1.0", f"(?:creative commons )?(?:cc0|zero)(?: 1 0)?(?: universal)?(?: public domain dedication)", "cc0 1 0", "creativecommons org publicdomain zero 1 0"),
+    *((f"cc-{short}-{v[0]}.{v[2]}", f"(?:creative commons|cc) (?:{name}|{short.replace('-', ' ')})(?: {v[0]} {v[2]})(?: international| unported| generic)?(?: {L})?",
        f"cc {short.replace('-', ' ')} {v}", f"creativecommons org licenses {short.replace('-', ' ')} {v}")
       for v in ("2 0", "2 5", "3 0", "4 0")
       for short, name in (("by", "attribution"), ("by-sa", "attribution share ?alike"), ("by-nd", "attribution no ?deriv[a-z]*"),
                           ("by-nc", "attribution non ?commercial"), ("by-nc-sa", "attribution non ?commercial share ?alike"),
                           ("by-nc-nd", "attribution non ?commercial no ?deriv[a-z]*"))),
-    ("public-domain", "domain", "(?:released|dedicated|placed) (?:in|in to|into|to) the public domain", "public domain", "creativecommons org publicdomain mark 1 0"),
-    ("proprietary", "reserved", "copyright (?:c )?(?:[^ ]+ ){0,8}all rights reserved", "proprietary", "all rights reserved copyright"),
+    ("public-domain", "(?:released|dedicated|placed) (?:in|in to|into|to) the public domain", "public domain", "creativecommons org publicdomain mark 1 0"),
+    ("proprietary", "copyright (?:c )?(?:[^ ]+ ){0,8}all rights reserved", "proprietary", "all rights reserved copyright"),
 ]
 GRANT = ("(?:licensed|released|distributed|published|provided|available|covered|redistribute[a-z]*|use[a-z]*) (?:it |this [a-z]+ )?"
          "(?:under|by|subject to)(?: the)?(?: terms(?: and conditions)? of)?(?: the)?(?: either)? ")
@@ -102,40 +103,66 @@ class Rule(NamedTuple):
     pattern: re.Pattern
 
 
-def rules() -> tuple[list[Rule], dict[str, set[int]]]:
-    """All rules by falling rank, and which of them each keyword admits."""
-    made, words = [], []
-    for label, keyword, name, tag, address in SIGNATURES:
-        for rank, score, pattern in ((4, 1.0, f"spdx license identifier {tag}(?: only| or later)?"),
-                                     (3, 0.95, GRANT + f"(?:{name}|{tag})"), (2, 0.9, address), (1, 0.8, name)):
-            made.append(Rule(label, rank, score, re.compile(f"(?<= ){pattern}(?= )")))
-            words.append([*keyword.split("|"), "creativecommons", "opensource", "spdx", "opendatacommons"]
-                         if rank in (2, 4) else keyword.split("|"))
-    order = sorted(range(len(made)), key=lambda i: -made[i].rank)
-    admits: dict[str, set[int]] = {}
-    for new, old in enumerate(order):
-        for word in words[old]:
-            admits.setdefault(word, set()).add(new)
-    return [made[i] for i in order], admits
+#: Stands for a part of a pattern that has no fixed text.
+GAP = "\n"
+#: A group, a choice of letters or an optional space.
+CHOICE = re.compile(r"\(\?:([^()]*)\)(\?|\{[0-9,]+\})?|\[([a-z]+)\]| \?")
+
+
+def forms(pattern: str) -> list[str]:
+    """All texts that a pattern of this module matches, with a ``GAP`` for each repeated part."""
+    waiting, out = [re.sub(r"\[[^]]*\][*+]", GAP, pattern)], []
+    while waiting:
+        form = waiting.pop()
+        choice = CHOICE.search(form)
+        if choice is None:
+            out.append(form)
+            continue
+        group, repeated, letters = choice.groups()
+        parts = list(letters) if letters else ["", " "] if group is None else group.split("|")
+        if repeated:
+            parts = [*parts, ""] if repeated == "?" else [GAP]
+        waiting += [form[:choice.start()] + part + form[choice.end():] for part in parts]
+    return out
+
+
+def phrases(pattern: str) -> list[str]:
+    """Phrases of which every match of ``pattern`` between two spaces has at least one."""
+    out: list[str] = []
+    for phrase in sorted({max(form.split(GAP), key=len) for form in forms(f" {pattern} ")}, key=len):
+        if not any(shorter in phrase for shorter in out):
+            out.append(phrase)
+    return out
 
 
-#: A text without any of these has no licence notice; "mit" alone is a common word in German.
-GATE = ("licens", "licenc", "copyright", "public domain", "spdx", "creativecommons", "cc0", "wtfpl", "gpl", "bsd", "cecill")
+@cache
+def rules() -> tuple[list[Rule], dict[str, set[int]]]:
+    """All rules, and which of them each phrase admits."""
+    made: list[Rule] = []
+    admits: dict[str, set[int]] = {}
+    for label, name, tag, address in SIGNATURES:
+        # A grant can be worded in many ways, so what it names admits it.
+        named = f"(?:{name}|{tag})"
+        identifier = f"spdx license identifier {tag}(?: only| or later)?"
+        for rank, score, pattern, certain in ((4, 1.0, identifier, identifier), (3, 0.95, GRANT + named, named),
+                                              (2, 0.9, address, address), (1, 0.8, name, name)):
+            for phrase in phrases(certain):
+                admits.setdefault(phrase, set()).add(len(made))
+            made.append(Rule(label, rank, score, re.compile(f"(?<= ){pattern}(?= )")))
+    return made, admits
 
 
 class Scanner:
     def __init__(self):
         self.rules, admits = rules()
-        self.keywords = ahocorasick.Automaton()
-        for word, admitted in admits.items():
-            self.keywords.add_word(f" {word} ", frozenset(admitted))
-        self.keywords.make_automaton()
+        self.phrases = ahocorasick.Automaton()
+        for phrase, admitted in admits.items():
+            self.phrases.add_word(phrase, frozenset(admitted))
+        self.phrases.make_automaton()
 
     def detections(self, line: str) -> list[tuple[str, float, int, int]]:
         """``(label, score, start, end)`` of what remains after suppression, in text order."""
-        if not any(word in line for word in GATE):
-            return []
-        admitted = set().union(*{found for _, found in self.keywords.iter(line)})
+        admitted = set().union(*{found for _, found in self.phrases.iter(line)})
         found = [(m.start(), -m.end(), -rule.rank, rule.label, rule.score)
                  for rule in (self.rules[i] for i in admitted) for m in rule.pattern.finditer(line)]
         out: list[tuple[str, float, int, int]] = []

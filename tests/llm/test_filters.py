@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelrank.llm import decontamination, language, licenses, main_text
 from reelrank.llm.corpus import table
 from reelrank.llm.labelled_pages import sample_pages
-from reelrank.llm.words import folded, word_spans
+from reelrank.llm.words import folded, spaced, word_spans
 
 ITEMS = [(1, "one two three four five six seven eight nine ten eleven twelve"), (2, "Kurz, aber Über!"), (3, None), (None, "lost id here")]
 
@@ -65,6 +65,24 @@ def test_licence_notices(spark):
         assert 0 <= row.n.score <= 1 and (row.n.first_word is None) == (row.n.n_base == 0)
 
 
+def test_every_licence_rule_finds_its_own_notice():
+    """Each wording of each rule, alone in its text."""
+    scanner = licenses.Scanner()
+    for label, name, tag, address in licenses.SIGNATURES:
+        notices = [f"spdx license identifier {tag}", f"released under the {tag}", address, name]
+        for text in (form.replace(licenses.GAP, "") for notice in notices for form in licenses.forms(notice)):
+            assert label in {d[0] for d in scanner.detections(f" {text} ")}, text
+
+
+@pytest.mark.parametrize("text, label", [
+    ("Released under Creative Commons Attribution 4.0 International", "cc-by-4.0"), ("CC BY-SA 4.0", "cc-by-sa-4.0"),
+    ("released under MPL 2.0", "mpl-2.0"), ("distributed under Apache 2.0", "apache-2.0"),
+    ("General Public License version 2", "gpl-2.0"), ("Library General Public License v2", "lgpl-2.0")])
+def test_short_licence_notices(text, label):
+    """Invented notices without the word "licensed" or the publisher's name."""
+    assert [d[0] for d in licenses.Scanner().detections(spaced(text))] == [label]
+
+
 def test_held_out_languages(spark, sf01):
     found = language.document_languages(spark, sf01).join(table(spark, sf01, "documents"), "doc_id").where("held_out")
     right, rows = found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int")), F.count("*")).first()
