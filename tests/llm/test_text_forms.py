@@ -43,6 +43,18 @@ def test_every_prefix_has_its_exact_count(definition):
             assert sizes[counts.cut(text, budget)] <= budget
 
 
+def test_a_cut_is_the_longest_prefix_that_fits(definition):
+    """Also in texts without white space, and where a mark, a contraction or a special token is cut."""
+    library, counts = Tokenizer.from_str(definition), token_counts.PrefixCounts(definition)
+    texts = ["中文文本没有空格，" * 12, "aGVsbG8gd29ybGQh" * 10, "か\u3099き\u3099" * 30, "a'r\u0301e\u0301 we're", "x<|endoftext|>!!<|endoftext|>y",
+             "\u1112\u1161\u11ab\u1100\u1173\u11af" * 4, "one  " + "unbelievable" * 9 + " two"]
+    for text in [*texts, *odd_texts(400)[5:]]:
+        sizes = [len(library.encode(text[:i], add_special_tokens=False).ids) for i in range(len(text) + 1)]
+        for budget in range(sizes[-1] + 1):
+            assert counts.cut(text, budget) == (len(text) if sizes[-1] <= budget else max(
+                i for i, n in enumerate(sizes) if n <= budget)), (text, budget)
+
+
 def test_token_columns(spark, definition):
     texts = [None, *odd_texts(50)]
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
