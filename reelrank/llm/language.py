@@ -35,14 +35,17 @@ def learning_sample(labelled: DataFrame) -> dict[str, list[str]]:
     """A bounded random sample of text pieces per language from the columns ``text`` and ``lang``.
 
     Whole texts are drawn by hash, split into pieces, and pieces are drawn by hash again, so
-    long texts are represented throughout.  Null texts and null languages are left out.
+    long texts are represented throughout.  Copies count once.  Null texts and null languages are left out.
     """
     order = Window.partitionBy("lang")
-    texts = (labelled.where("text is not null and lang is not null").select("lang", "text")
-             .withColumn("n", F.row_number().over(order.orderBy(F.xxhash64("text"), "text")))
-             .where(F.col("n") <= SAMPLE_TEXTS))
+    hashed = labelled.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("text").alias("hash"))
+    # Hashes are drawn first, so only the drawn texts travel.
+    drawn = (hashed.select("lang", "hash").distinct().withColumn("n", F.row_number().over(order.orderBy("hash")))
+             .where(F.col("n") <= SAMPLE_TEXTS).select("lang", "hash"))
+    texts = hashed.join(F.broadcast(drawn), ["lang", "hash"]).select("lang", "text").distinct()
     starts = F.sequence(F.lit(1), F.greatest(F.length("text"), F.lit(1)), F.lit(PIECE_CHARS))
     pieces = (texts.select("lang", F.explode(F.transform(starts, lambda s: F.substring("text", s, F.lit(PIECE_CHARS)))).alias("piece"))
+              .distinct()
               .withColumn("n", F.row_number().over(order.orderBy(F.xxhash64("piece", F.lit(1)), "piece")))
               .where(F.col("n") <= SAMPLE_PIECES))
     sample: dict[str, list[str]] = {}

@@ -89,6 +89,11 @@ def test_held_out_languages(spark, sf01):
     assert rows > 100 and right > 0.97
 
 
+def test_copies_count_once_in_the_learning_sample(spark):
+    docs = spark.range(4000).selectExpr("'en' AS lang", "concat('text ', id % 10) AS text")
+    assert sorted(language.learning_sample(docs)["en"]) == [f"text {i}" for i in range(10)]
+
+
 def test_longest_phrases_match_a_direct_parse():
     sample = {"a": ["the cat sat on the mat"], "b": ["le chat est sur la table"]}
     model = language.LanguageModel(sample)
