@@ -1,199 +1,217 @@
 """Words that occur together more often than chance explains, mined per language.
 
-Phrases are counted in hash containers under a shallow trie of word ids.  A container holds what follows its first
-words; one that grows too large bursts into a trie node with smaller containers.  When a task holds many phrases, it
-spills its largest subtrees as sorted runs, and Spark merges the runs of each prefix in one partition.
-
-Two passes keep the runs short.  The first counts words and pairs.  A longer phrase can only be frequent if all
-its pairs are, so the second pass counts longer phrases between infrequent pairs only.  It needs the frequent
-pairs in every task; if there are too many for that, it counts all phrases, with the same result.
+Phrases are counted in hash containers under a shallow trie of word ids, two words deep.  A container holds the phrases of a
+range of first words; one that grows too large bursts into smaller ranges, at last into ranges of the second word.
+When a task holds many phrases, it spills its largest containers whole, as runs sorted by word, and Spark merges the runs
+that start with the same two words in one partition.
+
+Three passes keep the runs short: words, pairs, longer phrases.  A phrase can only be frequent if all that it holds is, so
+each pass counts only between the words or pairs that the last one found too rare.  For that, every task needs the
+frequent ones.  If they are too many to hand out, the pass counts more than it has to, with the same result.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.llm.corpus import materialised, table
 
 LONGEST, LEAST, BEST = 5, 100, 2000
-#: Entries at which a container bursts, entries of a task, and bytes of frequent pairs given to each task.
-CONTAINER, TASK_ENTRIES, PAIR_BYTES = 4096, 600_000, 16_000_000
+#: Phrases at which a container bursts, phrases that a task holds, words counted at a time, bytes handed to each task.
+CONTAINER, TASK_PHRASES, WORDS, HANDED = 50_000, 400_000, 200_000, 16_000_000
 BREAK = b"\xff"
 #: A-Z in lower case, tabs as spaces, and the signs that end a piece as a byte that UTF-8 never uses.
 SIGNS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t" + bytes(range(65, 91)), BREAK * 10 + b" " + bytes(range(97, 123)))
 
 
-def pieces(text: str | None) -> Iterator[list[bytes]]:
-    """The words of each piece of a text; pieces end at punctuation and line ends."""
-    for piece in (text or "").encode("utf-8", "replace").translate(SIGNS).split(BREAK):
-        words = piece.split()
-        if words:
-            yield words
+def words_and_breaks(text: str | None) -> list[bytes]:
+    """The words of a text, with a break after each piece; pieces end at punctuation and line ends."""
+    return (text or "").encode("utf-8", "replace").translate(SIGNS).replace(BREAK, b" \xff ").split() + [BREAK]
+
+
+class Frequent(NamedTuple):
+    """What a language's frequent phrases may consist of: words, and pairs of places in ``words`` (from 1) if known."""
+
+    words: list[bytes]
+    pairs: np.ndarray | None
 
 
 class WordIds(dict):
-    """A number for each word, given when it is first met."""
+    """A number above 0 for each word, given when it is first met; 0 for breaks."""
+
+    def __init__(self, frequent: Frequent | None):
+        super().__init__({BREAK: 0})
+        self.fixed = frequent is not None
+        if frequent:
+            self.update(zip(frequent.words, range(1, len(frequent.words) + 1)))
 
     def __missing__(self, word: bytes) -> int:
+        if self.fixed:
+            return 0
         self[word] = number = len(self)
         return number
 
 
 class PhraseTrie:
-    """Counts of word sequences by their first words."""
-
-    def __init__(self, longest: int):
-        self.longest, self.ids, self.entries = longest, WordIds(), 0
-        self.root: defaultdict[int, Counter | dict] = defaultdict(Counter)
-
-    def add(self, words: list[bytes]) -> None:
-        """Counts the words from every place on, up to the longest phrase."""
-        ids, root, longest = list(map(self.ids.__getitem__, words)), self.root, self.longest
-        if longest == 2:  # single words follow, so no container needs to burst
-            for first, second in zip(ids, [*ids[1:], -1]):
-                root[first][second] += 1
-        else:
-            for start, first in enumerate(ids):
-                rest = tuple(ids[start + 1:start + longest])
-                parent, key = root, first
-                while rest and type(parent[key]) is dict:
-                    parent, key, rest = parent[key], rest[0], rest[1:]
-                    parent.setdefault(key, Counter())
-                held = parent[key]
-                if type(held) is dict:  # the piece ends at a burst container
-                    held.setdefault(-1, Counter())[()] += 1
-                    continue
-                held[rest] += 1
-                if len(held) > CONTAINER and any(len(r) > 1 for r in held):
-                    parent[key] = self.burst(held)
-        self.entries += len(ids)
-
-    @staticmethod
-    def burst(held: Counter) -> dict[int, Counter]:
-        node: dict[int, Counter] = {}
-        for rest, count in held.items():
-            node.setdefault(rest[0] if rest else -1, Counter())[rest[1:]] += count
-        return node
-
-    def spill(self, keep: int, shortest: int) -> Iterator[tuple[bytes, int]]:
-        """Phrases of at least ``shortest`` words and their counts, from the largest subtrees on until ``keep`` entries
-        are left; each subtree in the order of its words."""
-        names = list(self.ids)
-        sizes = {first: size(held) for first, held in self.root.items()}
-        self.entries = sum(sizes.values())
-        for first in sorted(sizes, key=sizes.get, reverse=True):
-            if self.entries <= keep:
-                return
-            yield from sorted(self.run(names, names[first], self.root.pop(first), shortest))
-            self.entries -= sizes[first]
-        self.ids, self.entries = WordIds(), 0
-
-    def run(self, names: list[bytes], first: bytes, held: Counter | dict, shortest: int) -> Iterator[tuple[bytes, int]]:
-        if shortest == 1:
-            yield first, total(held)
-        if self.longest == 2:
-            yield from ((first + b" " + names[second], n) for second, n in held.items() if second >= 0)
+    """Counts of the word sequences of one language."""
+
+    def __init__(self, shortest: int, longest: int, frequent: Frequent | None):
+        self.shortest, self.longest, self.frequent = shortest, longest, frequent
+        self.ids, self.waiting, self.words = WordIds(frequent), [], 0
+        #: Containers by the first two words from which on they hold phrases.
+        self.starts, self.held = [0], [Counter()]
+
+    def add(self, text: str | None) -> None:
+        self.waiting += words_and_breaks(text)
+        if len(self.waiting) > WORDS:
+            self.count()
+
+    def count(self) -> None:
+        """Puts the phrases that start at each waiting word into their containers."""
+        ids = np.fromiter(map(self.ids.__getitem__, self.waiting), np.int64, len(self.waiting))
+        self.words += len(self.waiting) - self.waiting.count(BREAK)
+        self.waiting = []
+        ids = np.append(ids, np.zeros(self.longest, np.int64))
+        joined = (ids[:-1] > 0) & (ids[1:] > 0)
+        if self.frequent and self.frequent.pairs is not None:
+            joined &= np.isin(ids[:-1] << 32 | ids[1:], self.frequent.pairs)
+        places = len(ids) - self.longest
+        phrases, goes_on = np.zeros((places, self.longest), ">u4"), ids[:places] > 0
+        phrases[:, 0] = ids[:places]
+        for more in range(1, self.longest):
+            goes_on = goes_on & joined[more - 1:places + more - 1]
+            phrases[:, more] = np.where(goes_on, ids[more:places + more], 0)
+        phrases = phrases[phrases[:, self.shortest - 1] > 0]
+        first_two = prefixes(phrases)
+        order = np.argsort(first_two, kind="stable")
+        keys = phrases[order].view(f"S{4 * self.longest}").ravel().tolist()
+        ends = np.searchsorted(first_two[order], np.array(self.starts[1:], np.int64)).tolist()
+        for held, start, end in zip(self.held, [0, *ends], [*ends, len(keys)]):
+            held.update(keys[start:end])
+        for full in [i for i, held in enumerate(self.held) if len(held) > CONTAINER][::-1]:
+            self.burst(full)
+
+    def burst(self, full: int) -> None:
+        """Cuts a container in two between first words, or between second words if all share the first."""
+        keys, counts = self.phrases(self.held[full])
+        first_two = prefixes(keys)
+        low, middle, high = first_two.min(), int(np.median(first_two)), first_two.max()
+        cut = middle >> 32 << 32
+        if cut <= low:
+            cut = (middle >> 32) + 1 << 32
+        if cut > high:
+            cut = middle if middle > low else middle + 1
+        if cut > high:
             return
-        counts: Counter = Counter()
-        for rest, n in flat(held):
-            for end in range(max(1, shortest - 1), len(rest) + 1):
-                counts[rest[:end]] += n
-        yield from ((b" ".join([first, *map(names.__getitem__, rest)]), n) for rest, n in counts.items())
-
-
-def flat(held: Counter | dict, before: tuple = ()) -> Iterator[tuple[tuple[int, ...], int]]:
-    """All that follows a subtree's first word, with counts."""
-    if type(held) is dict:
-        for word, below in held.items():
-            yield from flat(below, before if word < 0 else (*before, word))
-    else:
-        yield from ((before + rest, n) for rest, n in held.items())
-
-
-def size(held: Counter | dict) -> int:
-    return sum(map(size, held.values())) if type(held) is dict else len(held)
-
-
-def total(held: Counter | dict) -> int:
-    return sum(map(total, held.values())) if type(held) is dict else sum(held.values())
-
-
-def phrase_counts(docs: DataFrame, shortest: int, longest: int, pairs: dict[str, dict[bytes, set[bytes]]] | None = None,
-                  ) -> DataFrame:
-    """``lang``, ``phrase`` and its count ``f`` over all texts; with ``shortest`` 1 also each language's number of words,
-    as the count of the empty phrase.  With ``pairs``, phrases that hold another pair are left out."""
+        names, upper = keys.view(f"S{4 * self.longest}").ravel(), first_two >= cut
+        self.held[full:full + 1] = [Counter(dict(zip(names[part].tolist(), counts[part].tolist()))) for part in (~upper, upper)]
+        self.starts.insert(full + 1, cut)
+
+    def phrases(self, held: Counter) -> tuple[np.ndarray, np.ndarray]:
+        """The word ids of each phrase of a container, and its count."""
+        keys = np.array(list(held), f"S{4 * self.longest}").view(">u4").reshape(-1, self.longest)
+        return keys, np.fromiter(held.values(), np.int64, len(held))
+
+    def spill(self, keep: int) -> Iterator[tuple[pa.Array, pa.Array, np.ndarray]]:
+        """Runs of first two words, further words and count, from the largest containers on until ``keep`` phrases stay."""
+        left, names = sum(map(len, self.held)), pa.array(list(self.ids), pa.binary())
+        for place in sorted(range(len(self.held)), key=lambda i: -len(self.held[i])):
+            if left <= keep or not self.held[place]:
+                break
+            held, self.held[place] = self.held[place], Counter()
+            left -= len(held)
+            keys, counts = self.phrases(held)
+            order = np.lexsort(keys.T[::-1])
+            keys, counts = keys[order].astype(np.int64), counts[order]
+            for length in range(self.shortest, self.longest + 1):
+                long = keys[:, length - 1] > 0
+                part = keys[long, :length]
+                if len(part):
+                    new = np.flatnonzero(np.append(True, (part[1:] != part[:-1]).any(1)))
+                    words = [names.take(pa.array(column)) for column in part[new].T]
+                    yield spaced(words[:2]), spaced(words[2:]) or pa.array([b""] * len(new)), np.add.reduceat(counts[long], new)
+
+
+def prefixes(phrases: np.ndarray) -> np.ndarray:
+    first = phrases[:, 0].astype(np.int64) << 32
+    return first | phrases[:, 1] if phrases.shape[1] > 1 else first
+
+
+def spaced(words: list[pa.Array]) -> pa.Array | None:
+    return pc.binary_join_element_wise(*words, b" ") if words else None
+
+
+def phrase_counts(docs: DataFrame, shortest: int, longest: int, frequent: dict[str, Frequent] | None) -> DataFrame:
+    """``lang``, ``phrase`` and its count ``f`` over all texts, for phrases that can consist of the ``frequent`` ones.
+
+    With ``shortest`` 1 also each language's number of words, as the count of the empty phrase.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tries: defaultdict[str, PhraseTrie] = defaultdict(lambda: PhraseTrie(longest))
-        words_seen: Counter = Counter()
+        tries: dict[str, PhraseTrie] = {}
 
         def runs(keep: int) -> Iterator[pa.RecordBatch]:
             for lang, trie in tries.items():
-                rows = list(trie.spill(keep // len(tries), shortest))
-                for at in range(0, len(rows), 50_000):
-                    phrases, counts = zip(*rows[at:at + 50_000])
-                    yield rows_of([lang] * len(phrases), phrases, counts)
+                for heads, tails, counts in trie.spill(keep):
+                    yield rows(lang, heads, tails, counts)
+
+        def rows(lang: str, heads: pa.Array, tails: pa.Array, counts: list[int] | np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([lang] * len(counts), pa.string()), heads.cast(pa.string()),
+                                               tails.cast(pa.string()), pa.array(counts, pa.int64())], ["lang", "head", "tail", "f"])
 
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                trie = tries[lang]
-                for words in pieces(text.as_py()):
-                    words_seen[lang] += len(words)
-                    if pairs is None:
-                        trie.add(words)
-                    else:
-                        for part in frequent_parts(words, pairs.get(lang, {}), shortest):
-                            trie.add(part)
-                if sum(t.entries for t in tries.values()) > TASK_ENTRIES:
-                    yield from runs(TASK_ENTRIES // 2)
-        yield from runs(-1)
-        if shortest == 1 and words_seen:
-            yield rows_of(list(words_seen), [b""] * len(words_seen), list(words_seen.values()))
+                if lang not in tries:
+                    tries[lang] = PhraseTrie(shortest, longest, frequent and frequent.get(lang, Frequent([], None)))
+                tries[lang].add(text.as_py())
+            if sum(len(held) for trie in tries.values() for held in trie.held) > TASK_PHRASES:
+                yield from runs(TASK_PHRASES // 2 // len(tries))
+        for trie in tries.values():
+            trie.count()
+        yield from runs(0)
+        if shortest == 1:
+            for lang, trie in tries.items():
+                yield rows(lang, pa.array([b""]), pa.array([b""]), [trie.words])
 
     found = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(
-        count, "lang string, phrase string, f long")
-    # All runs that start with the same two words meet in one partition.
-    prefix = F.substring_index("phrase", " ", 2)
-    return found.groupBy("lang", prefix.alias("prefix"), "phrase").agg(F.sum("f").alias("f")).drop("prefix")
-
-
-def rows_of(langs: list[str], phrases: list[bytes], counts: list[int]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
-                                       pa.array(counts, pa.int64())], ["lang", "phrase", "f"])
-
-
-def frequent_parts(words: list[bytes], pairs: dict[bytes, set[bytes]], shortest: int) -> Iterator[list[bytes]]:
-    """The longest stretches of ``words`` in which all pairs are frequent, if they have ``shortest`` words."""
-    none, start = frozenset(), 0
-    for end in range(1, len(words)):
-        if words[end] not in pairs.get(words[end - 1], none):
-            if end - start >= shortest:
-                yield words[start:end]
-            start = end
-    if len(words) - start >= shortest:
-        yield words[start:]
+        count, "lang string, head string, tail string, f long")
+    return (found.repartition("lang", "head").groupBy("lang", "head", "tail").agg(F.sum("f").alias("f"))
+            .select("lang", F.when(F.col("tail") == "", F.col("head")).otherwise(F.concat_ws(" ", "head", "tail")).alias("phrase"), "f"))
+
+
+def handed_out(phrases: DataFrame, room: int) -> dict[str, Frequent] | None:
+    """The words or pairs of ``phrases`` by language, or nothing if they take more than ``room`` bytes."""
+    if (phrases.agg(F.sum(F.octet_length("phrase") + 50)).first()[0] or 0) > room:
+        return None
+    of_lang = defaultdict(list)
+    for lang, phrase in phrases.select("lang", "phrase").toLocalIterator():
+        of_lang[lang].append(phrase.encode().split(b" "))
+    out = {}
+    for lang, found in of_lang.items():
+        words = {word: place for place, word in enumerate(sorted({word for phrase in found for word in phrase}), 1)}
+        pairs = [words[p[0]] << 32 | words[p[1]] for p in found if len(p) > 1]
+        out[lang] = Frequent(list(words), np.array(sorted(pairs), np.int64) if pairs else None)
+    return out
 
 
 def frequent_phrases(docs: DataFrame, least: int, longest: int) -> DataFrame:
     """``lang``, ``phrase`` and ``f`` of all phrases up to ``longest`` words that occur ``least`` times, and each language's
     number of words as the count of the empty phrase."""
-    short = materialised(phrase_counts(docs, 1, 2).where((F.col("f") >= least) | (F.col("phrase") == "")))
-    if longest < 3:
-        return short
-    frequent = short.where(F.col("phrase").contains(" "))
-    room = frequent.agg(F.sum(F.octet_length("phrase") + 100)).first()[0] or 0
-    pairs = None
-    if room <= PAIR_BYTES:
-        pairs = {}
-        for lang, phrase in frequent.select("lang", "phrase").toLocalIterator():
-            first, second = phrase.encode().split(b" ")
-            pairs.setdefault(lang, {}).setdefault(first, set()).add(second)
-    return short.unionByName(materialised(phrase_counts(docs, 3, longest, pairs).where(F.col("f") >= least)))
+    found, frequent = None, None
+    for shortest, length in ((1, 1), (2, 2), (3, longest)):
+        if length >= shortest:
+            counted = materialised(phrase_counts(docs, shortest, length, frequent).where((F.col("f") >= least) | (F.col("phrase") == "")))
+            frequent = handed_out(counted.where("phrase <> ''"), HANDED) or frequent
+            found = found.unionByName(counted) if found else counted
+    return found
 
 
 def words_of(phrase: str | Column, first: Column | int, n: Column | int) -> Column:

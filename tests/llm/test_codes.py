@@ -71,13 +71,14 @@ def plain_collocations(rows, least, longest, best):
             yield lang, rank, p.decode(), -a, l, r, words[lang], -score
 
 
-@pytest.mark.parametrize("pair_bytes, container", [(phrases.PAIR_BYTES, phrases.CONTAINER), (0, 8)])
-def test_collocations_equal_plain_counts(spark, monkeypatch, pair_bytes, container):
+@pytest.mark.parametrize("handed, container", [(phrases.HANDED, phrases.CONTAINER), (0, 8)])
+def test_collocations_equal_plain_counts(spark, monkeypatch, handed, container):
     # With the small settings, containers burst, tasks spill often, and all phrases are counted.
-    monkeypatch.setattr(phrases, "PAIR_BYTES", pair_bytes)
+    monkeypatch.setattr(phrases, "HANDED", handed)
     monkeypatch.setattr(phrases, "CONTAINER", container)
     if container == 8:
-        monkeypatch.setattr(phrases, "TASK_ENTRIES", 300)
+        monkeypatch.setattr(phrases, "TASK_PHRASES", 300)
+        monkeypatch.setattr(phrases, "WORDS", 100)
     draw = random.Random(5)
     said = ["New", "york", "ÉTÉ", "été", "a", "b\x1fc", "ice", "cream", "is"]
     rows = [(draw.choice(["en", None, "fr"]), "".join(draw.choice(said) + draw.choice([" ", " ", "\t", "  ", ", ", "\n", " "])
