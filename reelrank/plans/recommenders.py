@@ -10,7 +10,7 @@ from reelrank.operators import catalog as cat
 from reelrank.operators import evaluation as ev
 from reelrank.operators import recommend as rec
 from reelrank.operators import sampling, similarity
-from reelrank.operators.neighbours import top_k_cosine
+from reelrank.operators.neighbours import nearest_users
 from reelrank.operators.ranking import top_k_per_group
 from reelrank.plans.common import CURRENT_CTE, current_ratings
 from reelrank.plans.pages import PROFILES_CTE, load_profiles
@@ -164,16 +164,15 @@ SELECT movie_id, rank, other_id, co_raters, co_raters / num_ratings AS share FRO
 """
 
 
-def _all_user_neighbours(profiles_or_users: DataFrame, ratings: DataFrame, exclude_self: bool) -> DataFrame:
-    return top_k_cosine(profiles_or_users, ratings.select(F.col("user_id").alias("uid"), "movie_id", "rating"),
-                        k=NEIGHBOURS, exclude_self=exclude_self)
+def _user_neighbours(ratings: DataFrame) -> DataFrame:
+    """``qid, rank, uid, similarity, overlap``: every user's 30 most similar other users."""
+    return nearest_users(ratings.withColumnRenamed("user_id", "qid"), ratings.withColumnRenamed("user_id", "uid"),
+                         NEIGHBOURS, exclude_self=True)
 
 
 def top_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each profile, the 30 users most cosine-similar to it, over all users."""
-    query = _profile_vectors(spark, data_dir).withColumnRenamed("profile_id", "qid")
-    nb = _all_user_neighbours(query, _triples(spark, data_dir), exclude_self=False)
-    return nb.select(F.col("qid").alias("profile_id"), "rank", F.col("uid").alias("user_id"), "similarity")
+    return _profile_neighbours(_profile_vectors(spark, data_dir), _triples(spark, data_dir))
 
 
 TOP_NEIGHBOURS_CTE = f"""{CURRENT_CTE}, {PROFILES_CTE},
@@ -210,7 +209,7 @@ FROM neighbours JOIN current_ratings USING (user_id) GROUP BY 1, 2
 def user_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every user, the 30 other users with the most similar ratings by cosine."""
     ratings = _triples(spark, data_dir)
-    nb = _all_user_neighbours(ratings.withColumnRenamed("user_id", "qid"), ratings, exclude_self=True)
+    nb = _user_neighbours(ratings)
     return nb.select(F.col("qid").alias("user_id"), "rank", F.col("uid").alias("neighbour_id"),
                      "similarity", "overlap")
 
@@ -239,7 +238,7 @@ SELECT user_id, rank, neighbour_id, similarity, overlap FROM user_nb
 def all_user_recommendations(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Up to 20 movies per user from the 30 nearest users, leaving out movies the user rated;
     uncatalogued movies are dropped after ranking."""
-    nb = _all_user_neighbours(ratings.withColumnRenamed("user_id", "qid"), ratings, exclude_self=True)
+    nb = _user_neighbours(ratings)
     neighbours = nb.select(F.col("qid").alias("owner"), F.col("uid").alias("user_id"))
     scores = rec.neighbour_scores(neighbours, ratings, "owner")
     own = ratings.select(F.col("user_id").alias("owner"), "movie_id")
@@ -273,8 +272,15 @@ SELECT * FROM all_recs
 """
 
 
-def _recommend(profiles: DataFrame, sims: DataFrame, ratings: DataFrame, catalog: DataFrame) -> DataFrame:
-    neighbours = rec.top_neighbours(sims, "profile_id", NEIGHBOURS)
+def _profile_neighbours(profiles: DataFrame, ratings: DataFrame, pearson: bool = False) -> DataFrame:
+    """``profile_id, rank, user_id, similarity``: the 30 users of ``ratings`` most similar to each profile."""
+    lengths = similarity.profile_vector_length(profiles, ratings).withColumnRenamed("profile_id", "qid") if pearson else None
+    found = nearest_users(profiles.withColumnRenamed("profile_id", "qid"), ratings.withColumnRenamed("user_id", "uid"),
+                          NEIGHBOURS, lengths=lengths)
+    return found.select(F.col("qid").alias("profile_id"), "rank", F.col("uid").alias("user_id"), "similarity")
+
+
+def _recommend(neighbours: DataFrame, ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     scores = rec.neighbour_scores(neighbours, ratings, "profile_id")
     return rec.rank_and_lookup(scores, catalog, "profile_id", RECOMMENDATIONS).select(*REC_COLUMNS)
 
@@ -284,8 +290,8 @@ def cosine_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     current = _triples(spark, data_dir)
     sample = sampling.sample_users_exact(current, 0.1)
     sample_ratings = current.join(sample, "user_id", "left_semi")
-    sims = similarity.profile_user_cosine(profiles, sample_ratings)
-    return _recommend(profiles, sims, sample_ratings, tables.read_catalog(spark, data_dir))
+    neighbours = _profile_neighbours(profiles, sample_ratings)
+    return _recommend(neighbours, sample_ratings, tables.read_catalog(spark, data_dir))
 
 
 def recommend_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,8 +308,7 @@ def pearson_recommender(current: DataFrame, catalog: DataFrame):
     sample_ratings = current.join(sample, "user_id", "left_semi")
 
     def recommend(profiles: DataFrame) -> DataFrame:
-        sims = similarity.profile_user_pearson(profiles, sample_ratings)
-        return _recommend(profiles, sims, sample_ratings, catalog)
+        return _recommend(_profile_neighbours(profiles, sample_ratings, pearson=True), sample_ratings, catalog)
 
     return recommend
 

@@ -13,7 +13,8 @@ from reelrank.operators import catalog as cat
 from reelrank.operators import profiles as prof
 from reelrank.operators import recommend as rec
 from reelrank.operators import similarity
-from reelrank.operators.neighbours import top_k_cosine
+from reelrank.operators import neighbours
+from reelrank.operators.neighbours import nearest_users
 from reelrank.operators.slates import diverse_slate_random
 from tests.conftest import to_pandas
 
@@ -153,10 +154,11 @@ def brute_force_neighbours(rows, k, exclude_self):
     return out
 
 
-@pytest.mark.parametrize("seed,threshold", [(1, 1), (2, 3), (3, 8), (4, 1000)])
-def test_exact_neighbours_match_brute_force(spark, seed, threshold):
-    """Random ratings with one very popular movie and many ties (few distinct values); hot
-    thresholds from 'every movie is hot' to 'none is'."""
+@pytest.mark.parametrize("seed,block", [(1, 4), (2, 25), (3, 20_000)])
+def test_exact_neighbours_match_brute_force(spark, monkeypatch, seed, block):
+    """Random ratings with one very popular movie and many ties (few distinct values); with small blocks, popular
+    movies are split by tail length and among many groups."""
+    monkeypatch.setattr(neighbours, "BLOCK", block)
     rnd = random.Random(seed)
     rows = set()
     for u in range(1, 121):
@@ -164,10 +166,9 @@ def test_exact_neighbours_match_brute_force(spark, seed, threshold):
             rows.add((u, 0, rnd.choice([4.0, 5.0])))
         for m in rnd.sample(range(1, 15), rnd.randint(0, 4)):
             rows.add((u, m, rnd.choice([1.0, 3.0, 5.0])))
-    rows = sorted(rows)
+    rows = sorted({(u, m): (u, m, r) for u, m, r in rows}.values())
     base = spark.createDataFrame(rows, "uid long, movie_id long, rating double")
-    query = base.withColumnRenamed("uid", "qid")
-    got = top_k_cosine(query, base, k=5, hot_threshold=threshold, exclude_self=True)
+    got = nearest_users(base.withColumnRenamed("uid", "qid"), base, k=5, exclude_self=True)
     have = {}
     for r in got.orderBy("qid", "rank").collect():
         have.setdefault(r.qid, []).append(r.uid)
@@ -178,14 +179,36 @@ def test_exact_neighbours_match_brute_force(spark, seed, threshold):
     assert all(list(r) == list(range(1, len(r) + 1)) for r in ranks)
 
 
-@pytest.mark.parametrize("threshold", [1, 3, 10, 1000])
-def test_neighbour_ties_go_to_the_lower_id_at_any_threshold(spark, threshold):
+@pytest.mark.parametrize("block", [2, 20_000])
+def test_correlated_neighbours_match_all_pairs(spark, monkeypatch, block):
+    """Zero-filled Pearson, with negative values, users without a defined value and movies that no user rated."""
+    monkeypatch.setattr(neighbours, "BLOCK", block)
+    rnd = random.Random(9)
+    ratings = [(u, m, rnd.choice([0.5, 3.0, 5.0])) for u in range(60) for m in range(8) if rnd.random() < (0.9 if m == 0 else 0.4)]
+    ratings += [(100, m, 4.0) for m in range(8)]
+    profiles = [(p, m, rnd.choice([1.0, 5.0])) for p in range(12) for m in rnd.sample(range(10), rnd.randint(1, 8))]
+    profiles += [(50, m, 2.0) for m in range(8)]
+    users = spark.createDataFrame(ratings, "user_id long, movie_id long, rating double")
+    asked = spark.createDataFrame(profiles, "profile_id long, movie_id long, rating double")
+    lengths = similarity.profile_vector_length(asked, users).withColumnRenamed("profile_id", "qid")
+    got = nearest_users(asked.withColumnRenamed("profile_id", "qid"), users.withColumnRenamed("user_id", "uid"), 7, lengths=lengths)
+    want = rec.top_neighbours(similarity.profile_user_pearson(asked, users), "profile_id", 7)
+    columns = ["rank", "similarity", "overlap"]
+    assert (sorted(map(tuple, got.select("qid", "uid", *columns).collect()))
+            == sorted(map(tuple, want.select("profile_id", "user_id", *columns).collect())))
+
+
+def test_neighbour_ties_go_to_the_lower_id(spark):
     rated = {10: [100, 200], 500: [100, 1], 501: [100, 1], **{u: [100] for u in range(1000, 1006)},
              **{u: [200] for u in range(2000, 2006)}}
     base = spark.createDataFrame([(u, m, 5.0) for u, ms in rated.items() for m in ms], "uid long, movie_id long, rating double")
     query = spark.createDataFrame([(1, m, 5.0) for m in (100, 200, 1)], "qid long, movie_id long, rating double")
-    got = top_k_cosine(query, base, k=2, hot_threshold=threshold).orderBy("rank").collect()
-    assert [r.uid for r in got] == [10, 500]
+    assert [r.uid for r in nearest_users(query, base, k=2).orderBy("rank").collect()] == [10, 500]
+
+
+def test_no_neighbours_without_ratings(spark):
+    none = spark.createDataFrame([], "uid long, movie_id long, rating double")
+    assert nearest_users(none.withColumnRenamed("uid", "qid"), none).isEmpty()
 
 
 def test_pairwise_cosine_is_symmetric(ratings):
