@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,18 @@ def load_csv_exports(spark: SparkSession, ratings_path: str, catalog_path: str,
     csv.read_catalog_csv(spark, catalog_path).write.parquet(f"{data_dir}/movie_catalog.parquet")
 
 
+def load_csv_files(spark: SparkSession, ratings_path: str, catalog_path: str, data_dir: str) -> DataFrame:
+    """Load the ratings and catalog CSV files into tables of the new folder ``data_dir``, and return what arrived per movie:
+    its catalog row, if any, and the number, mean and latest time of its ratings rows, invalid ones included."""
+    load_csv_exports(spark, ratings_path, catalog_path, data_dir, datetime.now(timezone.utc))
+    counts = tables.read_ratings_log(spark, data_dir).groupBy("movie_id").agg(
+        F.count("*").alias("num_rows"), F.avg("rating").alias("avg_rating"), F.max("rated_epoch").alias("last_epoch"))
+    catalog = tables.read_catalog(spark, data_dir).withColumn("in_catalog", F.lit(True))
+    return catalog.join(counts, "movie_id", "full").select(
+        "movie_id", F.coalesce("in_catalog", F.lit(False)).alias("in_catalog"), "title", "genres", "imdb_link", "imdb_score",
+        "poster", F.coalesce("num_rows", F.lit(0)).alias("num_rows"), "avg_rating", "last_epoch")
+
+
 def ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw ratings log, quarantine invalid ratings with their reason, and write the
     current-ratings table (one row per user and movie).  A rerun rewrites the same table."""

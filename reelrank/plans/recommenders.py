@@ -52,7 +52,7 @@ def user_pearson(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.profile_user_pearson(_profile_vectors(spark, data_dir), _triples(spark, data_dir))
 
 
-def _pearson_sql(ratings: str) -> str:
+def pearson_sql(ratings: str) -> str:
     return f"""
 pm AS (SELECT profile_id, sum(rating) AS s1, sum(rating * rating) AS s2 FROM profiles GROUP BY profile_id),
 um AS (SELECT user_id, sum(rating) AS s1, sum(rating * rating) AS s2 FROM {ratings} GROUP BY user_id),
@@ -70,7 +70,7 @@ pearson AS (
 
 
 USER_PEARSON_SQL = f"""
-WITH {CURRENT_CTE}, {PROFILES_CTE}, {_pearson_sql("current_ratings")}
+WITH {CURRENT_CTE}, {PROFILES_CTE}, {pearson_sql("current_ratings")}
 SELECT * FROM pearson
 """
 
@@ -285,13 +285,19 @@ def _recommend(neighbours: DataFrame, ratings: DataFrame, catalog: DataFrame) ->
     return rec.rank_and_lookup(scores, catalog, "profile_id", RECOMMENDATIONS).select(*REC_COLUMNS)
 
 
+def cosine_recommender(current: DataFrame, catalog: DataFrame):
+    """A function from profile vectors to their cosine recommendations over an exact 10% sample of the users of ``current``."""
+    sample_ratings = current.join(sampling.sample_users_exact(current, 0.1), "user_id", "left_semi")
+
+    def recommend(profiles: DataFrame) -> DataFrame:
+        return _recommend(_profile_neighbours(profiles, sample_ratings), sample_ratings, catalog)
+
+    return recommend
+
+
 def cosine_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    profiles = _profile_vectors(spark, data_dir)
-    current = _triples(spark, data_dir)
-    sample = sampling.sample_users_exact(current, 0.1)
-    sample_ratings = current.join(sample, "user_id", "left_semi")
-    neighbours = _profile_neighbours(profiles, sample_ratings)
-    return _recommend(neighbours, sample_ratings, tables.read_catalog(spark, data_dir))
+    recommend = cosine_recommender(_triples(spark, data_dir), tables.read_catalog(spark, data_dir))
+    return recommend(_profile_vectors(spark, data_dir))
 
 
 def recommend_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -325,6 +331,26 @@ def recommend_pearson(spark: SparkSession, data_dir: str) -> DataFrame:
                              config.output_dir(spark, data_dir, "recommendations_pearson"))
 
 
+def supported_recommender(current: DataFrame, catalog: DataFrame):
+    """A function from profile vectors to recommendations that at least two of the 30 most correlated users rated, over all
+    users, without the movies of the profile itself."""
+
+    def recommend(profiles: DataFrame) -> DataFrame:
+        scores = rec.neighbour_scores(_profile_neighbours(profiles, current, pearson=True), current, "profile_id")
+        scores = rec.exclude_rated(scores, profiles, "profile_id")
+        return rec.rank_and_lookup(scores, catalog, "profile_id", RECOMMENDATIONS, min_support=2).select(*REC_COLUMNS)
+
+    return recommend
+
+
+def recommend_pearson_min_support(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to 20 new movies per profile that two or more of its 30 most correlated users rated; a single enthusiastic vote can't
+    top the list.  Writes the recommendations table."""
+    recommend = supported_recommender(_triples(spark, data_dir), tables.read_catalog(spark, data_dir))
+    return sinks.write_table(recommend(_profile_vectors(spark, data_dir)),
+                             config.output_dir(spark, data_dir, "recommendations_supported"))
+
+
 def recommend_rowwise(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row-by-row recommender, kept for parity checks: neighbours are the 30 lowest
     sampled user ids for every profile."""
@@ -335,13 +361,13 @@ def recommend_rowwise(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.rowwise_recommendations(profiles, sample_ratings, tables.read_catalog(spark, data_dir))
 
 
-def _recs_sql(sims: str, ratings: str) -> str:
+def recs_sql(sims: str, ratings: str, candidates: str = "") -> str:
     return f"""
 nb AS (SELECT * FROM (SELECT profile_id, user_id,
               row_number() OVER (PARTITION BY profile_id ORDER BY similarity DESC, user_id) AS k
               FROM {sims} WHERE similarity IS NOT NULL) WHERE k <= 30),
 sc AS (SELECT profile_id, movie_id, avg(rating) AS score, count(*) AS support
-       FROM nb JOIN {ratings} USING (user_id) GROUP BY 1, 2),
+       FROM nb JOIN {ratings} USING (user_id) {candidates} GROUP BY 1, 2 {"HAVING count(*) >= 2" if candidates else ""}),
 ranked AS (SELECT * FROM (SELECT *, CAST(row_number() OVER (PARTITION BY profile_id ORDER BY score DESC, movie_id)
                                   AS INTEGER) AS rank FROM sc) WHERE rank <= 20)
 SELECT profile_id, rank, movie_id, title, genres, imdb_link, imdb_score, score, support
@@ -354,22 +380,35 @@ sample AS (SELECT user_id FROM users ORDER BY h, user_id
            LIMIT (SELECT CAST(round_even(count(*) * 0.1, 0) AS BIGINT) FROM users)),
 sample_ratings AS (SELECT * FROM current_ratings WHERE user_id IN (SELECT user_id FROM sample))"""
 
-RECOMMEND_COSINE_SQL = f"""
-WITH {CURRENT_CTE}, {PROFILES_CTE}, {SAMPLE_EXACT_CTE},
+
+def cosine_sql(ratings: str) -> str:
+    return f"""
 pn AS (SELECT profile_id, sum(rating * rating) AS s2 FROM profiles GROUP BY profile_id),
-un AS (SELECT user_id, sum(rating * rating) AS s2 FROM sample_ratings GROUP BY user_id),
+un AS (SELECT user_id, sum(rating * rating) AS s2 FROM {ratings} GROUP BY user_id),
 sims AS (SELECT p.profile_id, r.user_id, sum(p.rating * r.rating) / sqrt(any_value(pn.s2) * any_value(un.s2)) AS similarity
-         FROM profiles p JOIN sample_ratings r USING (movie_id) JOIN pn ON pn.profile_id = p.profile_id
-              JOIN un ON un.user_id = r.user_id GROUP BY 1, 2),
-{_recs_sql("sims", "sample_ratings")}
+         FROM profiles p JOIN {ratings} r USING (movie_id) JOIN pn ON pn.profile_id = p.profile_id
+              JOIN un ON un.user_id = r.user_id GROUP BY 1, 2)"""
+
+
+RECOMMEND_COSINE_SQL = f"""
+WITH {CURRENT_CTE}, {PROFILES_CTE}, {SAMPLE_EXACT_CTE},
+{cosine_sql("sample_ratings")},
+{recs_sql("sims", "sample_ratings")}
 """
 
 RECOMMEND_PEARSON_SQL = f"""
 WITH {CURRENT_CTE}, {PROFILES_CTE},
 sample_ratings AS (SELECT * FROM current_ratings
                    WHERE CAST(concat('0x', substr(md5(concat('42:', user_id)), 1, 8)) AS BIGINT) < 0.4 * 4294967296),
-{_pearson_sql("sample_ratings")},
-{_recs_sql("pearson", "sample_ratings")}
+{pearson_sql("sample_ratings")},
+{recs_sql("pearson", "sample_ratings")}
+"""
+
+NOT_IN_PROFILE_SQL = "WHERE (profile_id, movie_id) NOT IN (SELECT (profile_id, movie_id) FROM profiles)"
+
+RECOMMEND_PEARSON_MIN_SUPPORT_SQL = f"""
+WITH {CURRENT_CTE}, {PROFILES_CTE}, {pearson_sql("current_ratings")},
+{recs_sql("pearson", "current_ratings", NOT_IN_PROFILE_SQL)}
 """
 
 RECOMMEND_ROWWISE_SQL = f"""

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank import schemas
+from reelrank.sources.sinks import READ_NULL_MARKER
 from reelrank.sources.tables import bind_by_name
 
+# An unquoted empty field is null, a quoted one is empty text.
 READ_OPTIONS = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"',
-                "multiLine": "true", "mode": "PERMISSIVE"}
+                "multiLine": "true", "mode": "PERMISSIVE", "nullValue": READ_NULL_MARKER}
 
 # Header names of the CSV exports, mapped to the library's column names.
 RATINGS_HEADER = {"userId": "user_id", "movieId": "movie_id", "rating": "rating", "timestamp": "rated_epoch"}

@@ -3,6 +3,7 @@
 import pytest
 
 from reelrank.plans import recommenders as rc
+from reelrank.plans import sessions
 from tests.conftest import check_against_sql
 
 CASES = [
@@ -16,6 +17,9 @@ CASES = [
     (rc.neighbour_movie_scores, rc.NEIGHBOUR_MOVIE_SCORES_SQL, ["profile_id", "movie_id"]),
     (rc.recommend_cosine, rc.RECOMMEND_COSINE_SQL, ["profile_id", "rank"]),
     (rc.recommend_pearson, rc.RECOMMEND_PEARSON_SQL, ["profile_id", "rank"]),
+    (rc.recommend_pearson_min_support, rc.RECOMMEND_PEARSON_MIN_SUPPORT_SQL, ["profile_id", "rank"]),
+    (sessions.compare_recommenders, sessions.COMPARE_RECOMMENDERS_SQL, ["recommender"]),
+    (sessions.rating_answer_funnel, sessions.RATING_ANSWER_FUNNEL_SQL, ["day"]),
     (rc.recommend_rowwise, rc.RECOMMEND_ROWWISE_SQL, ["profile_id", "rank"]),
     (rc.export_recommendations, rc.RECOMMEND_PEARSON_SQL, ["profile_id", "rank"]),
     (rc.user_neighbours, rc.USER_NEIGHBOURS_SQL, ["user_id", "rank"]),

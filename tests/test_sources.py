@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Row
 
 from reelrank import schemas
+from reelrank.operators import links
 from reelrank.plans import ingest, movies
 from reelrank.sources import csv as csv_source
 from reelrank.sources import sinks
@@ -71,3 +72,31 @@ def test_csv_sink_round_trip(spark):
     sinks.write_csv(df, path)
     back = sorted(sinks.read_csv(spark, path, schemas.RECOMMENDATIONS).collect(), key=lambda r: r.rank)
     assert back == sorted(df.collect(), key=lambda r: r.rank)
+
+
+def test_csv_files_arrive_unchanged(spark):
+    # Made-up titles with every sign that a CSV file treats specially.
+    catalog = [(1, 'Quote " and, comma', "", None, 7.1, "p"), (2, "back\\slash \\", None, "", None, None),
+               (3, "two\r\nlines\n", "Drama|Action", "link", 1.0, ""), (4, "  spaces, Déjà 映画 ", "\\\"", "#x", -0.1, "'")]
+    ratings = [(1, 1, 4.5, 100), (1, 1, 4.5, 100), (2, 1, None, None), (2, 9, 45.0, None)]
+    folder = tempfile.mkdtemp(prefix="reelrank-csv-")
+    names = list(csv_source.CATALOG_HEADER)
+    rows = spark.createDataFrame(catalog, "movieId long, title string, genres string, a string, b double, Poster string").toDF(*names)
+    sinks.write_csv(rows.select(*names[::-1]), folder + "/movies")
+    sinks.write_csv(spark.createDataFrame(ratings, "userId long, movieId long, rating double, timestamp long"), folder + "/ratings")
+    got = ingest.load_csv_files(spark, folder + "/ratings", folder + "/movies", folder + "/tables")
+    assert sorted(map(tuple, got.collect())) == sorted(
+        [(m[0], True, *m[1:], *((3, 4.5, 100) if m[0] == 1 else (0, None, None))) for m in catalog]
+        + [(9, False, None, None, None, None, None, 1, 45.0, None)])
+
+
+def test_complete_catalog_keeps_every_movie(spark):
+    movies_ = spark.createDataFrame([(i, f"m{i}", None) for i in range(1, 6)], "movie_id long, title string, genres string")
+    ids = spark.createDataFrame([(1, "12"), (2, "0000012"), (3, "x1"), (4, "123456789"), (9, "7")], "movie_id long, imdb_id string")
+    url = "https://films.example.org/title/tt{}/".format
+    metadata = spark.createDataFrame([(url("0000012"), 5.0, "p"), (url("0000007"), 1.0, "q")],
+                                     "imdb_link string, imdb_score double, poster string")
+    found = links.complete_catalog(movies_, ids.selectExpr("*", "0L as tmdb_id"), metadata)
+    assert {r.movie_id: (r.imdb_link, r.imdb_score, r.has_metadata) for r in found.collect()} == {
+        1: (url("0000012"), 5.0, True), 2: (url("0000012"), 5.0, True), 3: (None, None, False),
+        4: (url("123456789"), None, False), 5: (None, None, False)}
