@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterable, Iterator
 
 import regex
 from tokenizers import Tokenizer
@@ -29,6 +30,8 @@ SPLIT_DIFFERS = regex.compile("[\x1c-\x1f]")
 NO_MERGE = 1 << 60
 #: Longer words keep their states to themselves, so the trie's size follows its number of nodes.
 LONG_WORD = 64
+#: Remembered borders between tokens; 100,000 take about 15 MB.
+MOST_BORDERS = 400_000
 
 
 def byte_alphabet() -> dict[int, str]:
@@ -124,7 +127,7 @@ class WordBpe:
     def keeps_border(self, left: str, right: str) -> bool:
         known = self.kept_borders.get((left, right))
         if known is None:
-            if len(self.kept_borders) > 2_000_000:
+            if len(self.kept_borders) > MOST_BORDERS:
                 self.kept_borders.clear()
             known = (left, right) not in self.ranks and (
                 self.merged(self.symbols(left) + self.symbols(right)) == [left, right])
@@ -160,6 +163,38 @@ class WordBpe:
             trie[word[:end]] = self.last_token(word, end, "", trie)
         return trie
 
+    def encode_words(self, words: Iterable[str]) -> Iterator[tuple[str, list[str]]]:
+        """Each word with its tokens.  Sorted words are the leaves of a trie in depth-first order: each keeps the last tokens of
+        the prefixes it shares with the word before it, and only the path below them is new."""
+        whole, borders, longest, suffix = self.whole, self.kept_borders, self.longest, self.suffix
+        last, before = [""], ""
+        for word in sorted(words):
+            shared, length = 0, len(word)
+            for a, b in zip(before, word):
+                if a != b:
+                    break
+                shared += 1
+            del last[min(shared, length - 1) + 1:]
+            for end in range(len(last), length + 1):
+                ending = suffix if end == length else ""
+                for start in range(max(0, end - longest), end):
+                    token = word[start:end] + ending
+                    if token in whole:
+                        if not start:
+                            break
+                        kept = borders.get((last[start], token))
+                        if kept or kept is None and self.keeps_border(last[start], token):
+                            break
+                else:
+                    raise ValueError(f"the vocabulary lacks a symbol of {word[:end]!r}")
+                last.append(token)
+            end, tokens = length - len(last[length]) + len(suffix), [last.pop()]
+            while end:
+                tokens.append(last[end])
+                end -= len(tokens[-1])
+            yield word, tokens[::-1]
+            before = word
+
     def encode_word(self, word: str) -> list[str]:
         """Tokens of a word, read backwards from the last tokens of its prefixes."""
         last = self.prefix_states(word)

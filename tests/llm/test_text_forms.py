@@ -25,13 +25,19 @@ def odd_texts(count=3000):
     return ["", " ", "<|endoftext|>", "a" * 3000, "don't I'LL", *("".join(draw.choices(signs, k=draw.randint(0, 30))) for _ in range(count))]
 
 
-def test_ids_equal_the_library(definition):
-    library, own = Tokenizer.from_str(definition), encoding.EncodedChunks(definition, most=500)
-    decoder = encoding.Decoder(own.bpe)
-    for text in odd_texts():
+@pytest.mark.parametrize("part, remembered", [(encoding.PART, encoding.RUN_BYTES), (50, 5000)])
+def test_ids_equal_the_library(definition, monkeypatch, part, remembered):
+    monkeypatch.setattr(encoding, "PART", part)
+    monkeypatch.setattr(encoding, "RUN_BYTES", remembered)
+    monkeypatch.setattr(encoding, "WORD_BYTES", remembered)
+    library, own = Tokenizer.from_str(definition), encoding.Encoder(definition)
+    decoder, texts = encoding.Decoder(own.bpe), odd_texts()
+    encoded = list(own.encode([None, *texts]))
+    assert encoded[0] == b"" and len(encoded) == len(texts) + 1
+    for text, found in zip(texts, encoded[1:]):
         ids = library.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(own.encode(text), "<u4").tolist() == ids, text
-        assert decoder.decode(own.encode(text)) == library.decode(ids, skip_special_tokens=False)
+        assert np.frombuffer(found, "<u4").tolist() == ids, text
+        assert decoder.decode(found) == library.decode(ids, skip_special_tokens=False)
 
 
 def test_every_prefix_has_its_exact_count(definition):
