@@ -14,8 +14,12 @@ from reelrank.llm import corpus, decontamination, encoding, language, repeated_p
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with text in a known language; ``lang`` becomes the detected one."""
+    """Documents with text in a known language; ``lang`` becomes the detected one.
+
+    Without any labelled text there is no language to know: then all documents with a letter stay as they are."""
     model = language.LanguageModel(language.learning_sample(docs))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = corpus.free_name(docs, "found")
     return (docs.withColumn(found, language.detected_language(spark, F.col("text"), model))
             .where(F.col(f"{found}.lang_pred") != language.UNKNOWN)
