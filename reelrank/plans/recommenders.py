@@ -18,6 +18,7 @@ from reelrank.sources import sinks, tables
 
 NEIGHBOURS = 30
 RECOMMENDATIONS = 20
+NEAR = 0.8
 
 REC_COLUMNS = ["profile_id", "rank", "movie_id", "title", "genres", "imdb_link", "imdb_score",
                "score", "support"]
@@ -164,10 +165,10 @@ SELECT movie_id, rank, other_id, co_raters, co_raters / num_ratings AS share FRO
 """
 
 
-def _user_neighbours(ratings: DataFrame) -> DataFrame:
+def _user_neighbours(ratings: DataFrame, least: float | None = None) -> DataFrame:
     """``qid, rank, uid, similarity, overlap``: every user's 30 most similar other users."""
     return nearest_users(ratings.withColumnRenamed("user_id", "qid"), ratings.withColumnRenamed("user_id", "uid"),
-                         NEIGHBOURS, exclude_self=True)
+                         NEIGHBOURS, exclude_self=True, least=least)
 
 
 def top_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,6 +215,15 @@ def user_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
                      "similarity", "overlap")
 
 
+def near_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every user, up to 30 users with a similarity of at least 0.8.
+
+    Raters of a movie are put into buckets by how much of their vector lies in it and in more popular movies, and a user looks
+    only into buckets that can hold a near user.  No bucket is cut, so none of the nearest is missed."""
+    return _user_neighbours(_triples(spark, data_dir), least=NEAR).select(
+        F.col("qid").alias("user_id"), "rank", F.col("uid").alias("neighbour_id"), "similarity")
+
+
 def _user_neighbours_sql(ratings: str) -> str:
     return f"""
 un AS (SELECT user_id, sum(rating * rating) AS s2 FROM {ratings} GROUP BY user_id),
@@ -235,6 +245,12 @@ SELECT user_id, rank, neighbour_id, similarity, overlap FROM user_nb
 """
 
 
+NEAR_USERS_SQL = f"""
+WITH {CURRENT_CTE}, {_user_neighbours_sql("current_ratings")}
+SELECT user_id, rank, neighbour_id, similarity FROM user_nb WHERE similarity >= {NEAR}
+"""
+
+
 def all_user_recommendations(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Up to 20 movies per user from the 30 nearest users, leaving out movies the user rated;
     uncatalogued movies are dropped after ranking."""

@@ -23,6 +23,7 @@ CASES = [
     (rc.recommend_rowwise, rc.RECOMMEND_ROWWISE_SQL, ["profile_id", "rank"]),
     (rc.export_recommendations, rc.RECOMMEND_PEARSON_SQL, ["profile_id", "rank"]),
     (rc.user_neighbours, rc.USER_NEIGHBOURS_SQL, ["user_id", "rank"]),
+    (rc.near_users, rc.NEAR_USERS_SQL, ["user_id", "rank"]),
     (rc.recommend_all_users, rc.RECOMMEND_ALL_USERS_SQL, ["user_id", "rank"]),
 ]
 
