@@ -146,7 +146,9 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
         release_finished_steps(docs.sparkSession)
         spans = found.groupBy("span").agg(F.count("*").alias("n"), F.min("core").alias("core"),
                                           F.min(F.struct("doc_key", "border", "near", "far")).alias("at"))
-        copied.append(found.join(spans.where("n > 1").select("span"), "span").select("doc_key", *run))
+        # Saved at once, so that the shuffles behind these few columns are gone before texts are shuffled.
+        copied.append(materialised(found.join(spans.where("n > 1").select("span"), "span").select("doc_key", *run)))
+        release_finished_steps(docs.sparkSession)
         unlike = spans.groupBy("core").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1")
         unsettled = (spans.join(unlike, "core").groupBy("at.doc_key")
                      .agg(F.flatten(F.collect_list(F.array("at.border", "at.near", "at.far"))).alias("open")))
