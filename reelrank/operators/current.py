@@ -61,19 +61,13 @@ def rating_triples(current: DataFrame) -> DataFrame:
     return current.select("user_id", "movie_id", "rating")
 
 
-def merge_current(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge newly arrived log rows into a stored current-ratings table.
+def merge_current(tables: DataFrame) -> DataFrame:
+    """The newest version of every pair over the rows of several current-ratings tables.
 
-    Invalid incoming rows are ignored; an incoming row replaces the stored one only when newer
-    by the version order; unseen pairs are inserted; nothing is deleted.  Because the result is
-    the newest version of the union, replaying a batch or receiving rows out of order changes
-    nothing.
+    Repeated rows, their order and the way they are spread over the tables change nothing, so newly
+    arrived ratings can be stored beside a table and merged when it is read.
     """
-    stored_rows = stored.select(
-        "user_id", "movie_id", "rating",
-        F.unix_seconds(F.col("rated_at")).alias("rated_epoch"), "ingested_at")
-    incoming_rows = valid_rows(incoming).select(*stored_rows.columns)
-    return newest_versions(stored_rows.unionByName(incoming_rows))
+    return newest_versions(tables.withColumn("rated_epoch", F.unix_seconds("rated_at")))
 
 
 def rating_revisions(log: DataFrame) -> DataFrame:

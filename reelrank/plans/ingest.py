@@ -170,13 +170,15 @@ FROM mt JOIN movie_catalog USING (movie_id)
 
 def upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the current-ratings table from rows that arrived before 2025, then merge all later
-    rows into it as one batch, twice; the final table equals a full ingest."""
+    rows into it as one batch, twice; the final table equals a full ingest.
+
+    A batch is stored beside the table, at the cost of its own rows only; the merged table is written once."""
     log = tables.read_ratings_log(spark, data_dir)
     cutoff_micros = F.lit(UPSERT_CUTOFF_EPOCH * 1_000_000)
     early = log.filter(F.unix_micros("ingested_at") < cutoff_micros)
     late = log.filter(F.unix_micros("ingested_at") >= cutoff_micros)
     base = config.output_dir(spark, data_dir, "upsert_ratings")
-    table = sinks.write_table(cur.current_ratings(early), base + "/v0")
-    for version in (1, 2):
-        table = sinks.write_table(cur.merge_current(table, late), f"{base}/v{version}")
-    return table
+    stored = sinks.write_table(cur.current_ratings(early), f"{base}/table")
+    for batch in (1, 2):
+        stored = stored.unionByName(sinks.write_table(cur.current_ratings(late), f"{base}/batch-{batch}"))
+    return sinks.write_table(cur.merge_current(stored), f"{base}/merged")
