@@ -9,7 +9,7 @@ from reelrank import config
 from reelrank.operators import catalog as cat
 from reelrank.operators import evaluation as ev
 from reelrank.operators import recommend as rec
-from reelrank.operators import sampling, similarity
+from reelrank.operators import rater_sets, sampling, similarity
 from reelrank.operators.neighbours import nearest_users
 from reelrank.operators.ranking import top_k_per_group
 from reelrank.plans.common import CURRENT_CTE, current_ratings
@@ -224,6 +224,11 @@ def near_users(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("qid").alias("user_id"), "rank", F.col("uid").alias("neighbour_id"), "similarity")
 
 
+def approx_similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every rated movie, up to ten groups of movies that mostly the same users rated, found by MinHash signatures."""
+    return rater_sets.similar_by_raters(_triples(spark, data_dir))
+
+
 def _user_neighbours_sql(ratings: str) -> str:
     return f"""
 un AS (SELECT user_id, sum(rating * rating) AS s2 FROM {ratings} GROUP BY user_id),
