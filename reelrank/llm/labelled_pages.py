@@ -1,6 +1,7 @@
 """Labelled sample pages for learning what the main text of a web page looks like.
 
-Pages are put together from parts that sites use, in semantic and in class-based markup, with invented words.
+Pages are put together from parts that sites use, with invented words: in semantic markup, in class-based markup,
+and in plain markup whose tags and class names say nothing.
 Each part is marked as main text or not, so every block of a sample page has a known label.
 """
 
@@ -33,9 +34,21 @@ BELOW = ["<footer>&copy; {short}</footer>", '<div class="footer">&copy; {word} &
          "<aside><h3>{word}</h3><ul>{links}</ul></aside>", '<div class="widget related">{links}</div>', "<footer><nav>{links}</nav><p>{short}</p></footer>",
          '<div id="disqus_thread"><p>{long}</p></div>', '<div class="legal copyright"><p>{long}</p></div>', '<form class="reply"><p>{short}</p><textarea>{short}</textarea></form>']
 
+#: The same for pages whose markup says nothing: there, only lengths, links and order tell the parts apart.
+PLAIN_ARTICLES = ["<div {m}>|</div>", "<div><div {m}>|</div></div>", '<div class="{word}" {m}>|</div>', "<td {m}>|</td>"]
+PLAIN_PARAGRAPHS = ["<p>{long}</p>", "<div>{long}</div>", "<p>{long}<br>{long}", "<p>{long} <a href='/x'>{word}</a> {long}</p>",
+                    "<h2>{short}</h2><p>{long}</p>", "<p>{short}</p><p>{long}</p>"]
+PLAIN_ABOVE = ["<div>{word} {word}</div>", "<div>{short}</div>", "<div><ul>{links}</ul></div>", '<div class="{word}">{links}</div>',
+               "<table><tr><td><a href='/'>{word}</a></td><td><a href='/b'>{short}</a></td></tr></table>", "<div><ul>{links}{links}{links}</ul></div>"]
+PLAIN_BELOW = ["<div>{short}</div>", "<div>{word} {word} {word}</div>", "<div>&copy; {short}</div>", "<div><ul>{links}</ul></div>",
+               '<div class="{word}"><p>{short}</p>{links}</div>']
+
+#: Chance that a plain page follows a page with telling markup.
+PLAIN_SHARE = 0.5
+
 
 def sample_pages(count: int = 400, seed: int = 1) -> list[str]:
-    """``count`` sample pages, always the same for a seed."""
+    """``count`` sample pages with telling markup and about half as many plain ones, always the same for a seed."""
     draw = random.Random(seed)
 
     def word() -> str:
@@ -54,6 +67,12 @@ def sample_pages(count: int = 400, seed: int = 1) -> list[str]:
     def some(parts: list[str], most: int) -> list[str]:
         return [fill(p) for p in draw.sample(parts, draw.randint(0, most))]
 
+    def plain_page() -> str:
+        start, end = fill(draw.choice(PLAIN_ARTICLES).replace("{m}", MARK)).split("|")
+        title = fill(draw.choice(["", "<h1>{short}</h1>"]))
+        body = "".join(fill(draw.choice(PLAIN_PARAGRAPHS)) for _ in range(draw.randint(1, 12)))
+        return f"<html><body>{''.join(some(PLAIN_ABOVE, 3))}{start}{title}{body}{end}{''.join(some(PLAIN_BELOW, 3))}</body></html>"
+
     pages = []
     for _ in range(count):
         start, end = draw.choice(ARTICLES).format(m=MARK).split("|")
@@ -61,6 +80,8 @@ def sample_pages(count: int = 400, seed: int = 1) -> list[str]:
         for part in some(INSIDE, 2):
             body.insert(draw.randint(0, len(body)), part.replace(">", f' {MARK}="no">', 1))
         title = fill("<h1>{short}</h1>") if draw.random() < 0.7 else ""
+        if draw.random() < PLAIN_SHARE:
+            pages.append(plain_page())
         pages.append(f"<html><head><title>{sentence(2, 12)}</title></head><body>{''.join(some(ABOVE, 4))}{start}{title}{''.join(body)}{end}"
                      f"{''.join(some(BELOW, 4))}</body></html>")
     return pages

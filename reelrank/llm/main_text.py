@@ -1,16 +1,19 @@
 """Main text of web pages, found by a conditional random field over the blocks of the page.
 
 A page is read as a sequence of leaf blocks: stretches of text that no block-level tag interrupts.
-Each block has features of its ancestors (tags, class and id words) and of its text (length,
-links, punctuation).  A linear-chain conditional random field, trained on labelled sample
-pages, scores every labelling of the whole sequence; the best one is found with Viterbi's algorithm.
+Each block has features of its ancestors (tags, class and id words), of its text (length, links,
+punctuation) and of its place: what stands before and after it.  A linear-chain conditional random
+field, trained on labelled sample pages, scores every labelling of the whole sequence; the best one is
+found with Viterbi's algorithm.
+
+Null and empty pages have no main text.  A page's time and memory grow with its length, however deep its elements are nested.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import cache
 from html.parser import HTMLParser
@@ -39,13 +42,28 @@ class Block(NamedTuple):
     main: bool
 
 
+class Element(NamedTuple):
+    """An open element, with what it inherits from those around it."""
+    tag: str
+    ancestors: frozenset[str]
+    main: bool
+    hidden: bool
+
+
+PAGE = Element("", frozenset(), False, False)
+
+
 class BlockReader(HTMLParser):
-    """Collects the leaf blocks of a page in order."""
+    """Collects the leaf blocks of a page in order.
 
-    def __init__(self):
+    Of tags, class and id words, only those in ``known`` become features (None: all), which bounds them on any page."""
+
+    def __init__(self, known: frozenset[str] | None = None):
         super().__init__(convert_charrefs=True)
+        self.known = known
         self.blocks: list[Block] = []
-        self.path: list[tuple[str, frozenset[str], bool]] = []
+        self.path: list[Element] = [PAGE]
+        self.open: Counter[str] = Counter()
         self.text: list[str] = []
         self.linked = 0
 
@@ -53,14 +71,15 @@ class BlockReader(HTMLParser):
         if self.text:
             words = " ".join("".join(self.text).split())
             if words:
-                _, ancestors, main = self.path[-1] if self.path else ("", frozenset(), False)
-                self.blocks.append(Block(words, ancestors, self.linked, main))
+                self.blocks.append(Block(words, self.path[-1].ancestors, self.linked, self.path[-1].main))
             self.text, self.linked = [], 0
 
     def leave(self, tag: str) -> None:
-        for i in range(len(self.path) - 1, -1, -1):
-            if self.path[i][0] == tag:
-                del self.path[i:]
+        """Close the innermost open ``tag`` and all elements inside it; a tag that isn't open changes nothing."""
+        while self.open[tag]:
+            closed = self.path.pop().tag
+            self.open[closed] -= 1
+            if closed == tag:
                 return
 
     def handle_starttag(self, tag, attrs):
@@ -72,17 +91,21 @@ class BlockReader(HTMLParser):
             if tag in VOID:
                 return
             for open_tag, enders in ENDED_BY.items():
-                if (enders is None or tag in enders) and any(t == open_tag for t, _, _ in self.path[-4:]):
+                if (enders is None or tag in enders) and any(e.tag == open_tag for e in self.path[-4:]):
                     self.leave(open_tag)
         elif tag in VOID:
             return
-        _, above, main = self.path[-1] if self.path else ("", frozenset(), False)
+        parent = self.path[-1]
         named = dict(attrs)
         own = {f"<{tag}>"} if tag not in INLINE else set()
         for key in ("class", "id", "role"):
             if named.get(key):
                 own.update(re.findall("[a-z]+", named[key].lower()))
-        self.path.append((tag, above | own if own else above, named[MARK] != "no" if MARK in named else main))
+        if self.known is not None:
+            own &= self.known
+        self.path.append(Element(tag, parent.ancestors if own <= parent.ancestors else parent.ancestors | own,
+                                 named[MARK] != "no" if MARK in named else parent.main, parent.hidden or tag in HIDDEN))
+        self.open[tag] += 1
 
     def handle_endtag(self, tag):
         if tag not in INLINE:
@@ -90,27 +113,34 @@ class BlockReader(HTMLParser):
         self.leave(tag)
 
     def handle_data(self, data):
-        if self.path and any(t in HIDDEN for t, _, _ in self.path):
+        if self.path[-1].hidden:
             return
         self.text.append(data)
-        if any(t == "a" for t, _, _ in self.path[-3:]):
+        if any(e.tag == "a" for e in self.path[-3:]):
             self.linked += len(data.strip())
 
 
-def blocks(html: str | None) -> list[Block]:
+def blocks(html: str | None, known: frozenset[str] | None = None) -> list[Block]:
     """Leaf blocks of a page; none for a null page."""
-    reader = BlockReader()
+    reader = BlockReader(known)
     reader.feed(html or "")
     reader.close()
     reader.end_block()
     return reader.blocks
 
 
-def text_features(block: Block) -> list[str]:
-    """Features of a block's own text."""
+def shape(block: Block) -> str:
+    """Length and share of links of a block, roughly."""
     size = len(block.text)
-    return [f"length {min(size, 4000).bit_length()}", f"linked {3 * block.linked // (size + 1)}",
-            "sentence" if block.text[-1] in ".!?…\"”" else "no sentence", "copyright" if "©" in block.text else "plain"]
+    return f"{min(size, 4000).bit_length()} {3 * block.linked // (size + 1)}"
+
+
+def text_features(page: list[Block]) -> list[list[str]]:
+    """For each block, features of its own text and of the blocks around it."""
+    shapes = ["edge", *map(shape, page), "edge"]
+    return [[f"shape {shapes[i + 1]}", f"before {shapes[i]}", f"after {shapes[i + 2]}",
+             "sentence" if block.text[-1] in ".!?…\"”" else "no sentence", "copyright" if "©" in block.text else "plain"]
+            for i, block in enumerate(page)]
 
 
 class ChainField:
@@ -120,9 +150,6 @@ class ChainField:
         self.weights: dict[str, float] = defaultdict(float)
         self.moves = [[0.0, 0.0], [0.0, 0.0]]
 
-    def features(self, block: Block) -> list[str]:
-        return ["bias", *block.ancestors, *text_features(block)]
-
     def train(self, pages: list[list[Block]], rounds: int = 12, rate: float = 0.3, decay: float = 1e-4) -> ChainField:
         """Climbs the likelihood of the labelled pages, page by page with steps that shrink per feature."""
         seen: dict = defaultdict(lambda: 1.0)
@@ -135,7 +162,7 @@ class ChainField:
 
         for _ in range(rounds):
             for page in pages:
-                found = [self.features(b) for b in page]
+                found = [["bias", *b.ancestors, *fs] for b, fs in zip(page, text_features(page))]
                 score = [sum(self.weights[f] for f in fs) for fs in found]
                 forward, backward = [[0.0, score[0]]], [[0.0, 0.0]]
                 for s in score[1:]:
@@ -161,11 +188,11 @@ class ChainField:
         """Most likely labels (Viterbi); ``ancestor_scores`` remembers the sums of ancestor features."""
         weight, (stay, enter), (leave, go_on) = self.weights.get, self.moves[0], self.moves[1]
         other, main, back = 0.0, 0.0, []
-        for i, block in enumerate(page):
+        for i, (block, features) in enumerate(zip(page, text_features(page))):
             above = ancestor_scores.get(block.ancestors)
             if above is None:
                 above = ancestor_scores[block.ancestors] = sum(weight(f, 0.0) for f in ["bias", *block.ancestors])
-            score = above + sum(weight(f, 0.0) for f in text_features(block))
+            score = above + sum(weight(f, 0.0) for f in features)
             if i == 0:
                 main = score
                 continue
@@ -196,10 +223,11 @@ def main_text(html: Column) -> Column:
     def extract(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         learned, scores = ChainField(), {}
         learned.weights, learned.moves = weights, moves
+        known = frozenset(weights)
         for pages in batches:
             scores.clear()
             texts = []
-            for page in map(blocks, pages):
+            for page in (blocks(html, known) for html in pages):
                 texts.append("\n".join(b.text for b, keep in zip(page, learned.decode(page, scores)) if keep))
             yield pd.Series(texts, index=pages.index, dtype=object)
 

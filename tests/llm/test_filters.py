@@ -1,5 +1,7 @@
 """Phrase-based operators: benchmark passages, licence notices, languages and main texts."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -135,3 +137,24 @@ def test_main_text_keeps_whole_blocks(spark):
     pages = spark.createDataFrame([(html,), (None,), ("",)], "html string")
     assert [r.t for r in pages.select(main_text.main_text(F.col("html")).alias("t")).collect()] == [
         "A & B\nOne two three.\nShort.", "", ""]
+
+
+def test_main_text_of_pages_whose_markup_says_nothing(spark):
+    """Invented pages of plain elements: the site's name, menu and footer go, the article stays whole."""
+    long = "The ferry left the old harbour late in the evening, and nobody on the pier knew when it would be back with the mail."
+    article = f"<div><h1>A late ferry</h1><p>{long} {long}</p><p>{long}</p><p>It came.</p><p>{long}</p></div>"
+    around = "<div>Site name</div><div><a href='/'>Home</a> <a href='/n'>News</a></div>{}<div>All rights reserved</div>"
+    foreign = around.replace("<div>", "<div class='qx7 zz-top'>")
+    pages = spark.createDataFrame([(around.format(article),), (foreign.format(article),)], "html string")
+    wanted = "\n".join(["A late ferry", f"{long} {long}", long, "It came.", long])
+    assert [r.t for r in pages.select(main_text.main_text(F.col("html")).alias("t")).collect()] == [wanted, wanted]
+
+
+def test_deeply_nested_pages_take_time_in_proportion():
+    """Invented page of 100,000 nested elements with many class names, and end tags that close nothing."""
+    known = frozenset(main_text.trained_field().weights)
+    html = "".join(f"<div class='{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}'>text {i}" for i in range(100_000)) + "</section>" * 100_000
+    start = time.process_time()
+    page = main_text.blocks(html, known)
+    assert len(page) == 100_000 and page[-1].text == "text 99999"
+    assert time.process_time() - start < 30
