@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from reelrank import config
 from reelrank.operators import catalog as cat
-from reelrank.plans.common import CURRENT_CTE, current_ratings, current_with_epoch
+from reelrank.operators import history
+from reelrank.plans.common import CURRENT_CTE, HALF_STARS_SQL, current_ratings, current_with_epoch
 from reelrank.sources import sinks, tables
 
 DEFAULT_GENRE = "Comedy"
@@ -33,6 +34,29 @@ FROM movie_catalog c JOIN stats s USING (movie_id)
 """
 
 
+def popularity_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The popular movies as they stood at the end of each month, with their rank in the list before."""
+    return history.popularity_history(tables.read_ratings_log(spark, data_dir), tables.read_catalog(spark, data_dir))
+
+
+POPULARITY_HISTORY_SQL = f"""
+WITH months AS (SELECT DISTINCT CAST(date_trunc('month', ingested_at) AS DATE) AS month FROM movie_ratings),
+known AS (
+    SELECT month, movie_id, rating FROM months JOIN movie_ratings ON ingested_at < month + INTERVAL 1 MONTH
+    WHERE rating IN {HALF_STARS_SQL}
+    QUALIFY row_number() OVER (PARTITION BY month, user_id, movie_id
+                               ORDER BY rated_epoch DESC NULLS LAST, ingested_at DESC, rating DESC) = 1),
+stats AS (SELECT month, movie_id, count(*) AS num_ratings, avg(rating) AS avg_rating
+          FROM known SEMI JOIN movie_catalog USING (movie_id) GROUP BY ALL HAVING count(*) >= 50),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY month ORDER BY num_ratings DESC, avg_rating DESC, movie_id) AS INTEGER) AS rank
+           FROM stats),
+numbered AS (SELECT month, row_number() OVER (ORDER BY month) AS number FROM months)
+SELECT r.month, r.movie_id, r.rank, p.rank AS previous_rank, r.num_ratings, r.avg_rating
+FROM ranked r JOIN numbered n USING (month) LEFT JOIN numbered b ON b.number = n.number - 1
+LEFT JOIN ranked p ON p.month = b.month AND p.movie_id = r.movie_id
+"""
+
+
 def movie_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, lowest and highest current rating of every rated movie."""
     return cat.movie_stats(current_ratings(spark, data_dir))
