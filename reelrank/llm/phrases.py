@@ -5,18 +5,21 @@ range of first words; one that grows too large bursts into smaller ranges, at la
 When a task holds many phrases, it spills its largest containers whole, as runs sorted by word, and Spark merges the runs
 that start with the same two words in one partition.
 
-Three passes keep the runs short: words, pairs, longer phrases.  A phrase can only be frequent if all that it holds is, so
-each pass counts only between the words or pairs that the last one found too rare.  For that, every task needs the
-frequent ones.  If they are too many to hand out, the pass counts more than it has to, with the same result.
+A first pass over the texts keeps the runs short.  It only counts how often the words, pairs and triples of each language fall
+into a fixed number of places, chosen by hash.  A phrase is rare for certain if a place of its own or of a part of it stays below the
+limit, and rare phrases never leave their task.  The places take one bit each in every task, however many phrases are frequent.
+If they are too few for the texts, more phrases are counted than need be, with the same result.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from array import array
+from collections import Counter
 from collections.abc import Iterator
-from typing import NamedTuple
+from hashlib import blake2b
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -27,6 +30,8 @@ from reelrank.llm.corpus import materialised, table
 LONGEST, LEAST, BEST = 5, 100, 2000
 #: Phrases at which a container bursts, phrases that a task holds, words counted at a time, bytes handed to each task.
 CONTAINER, TASK_PHRASES, WORDS, HANDED = 50_000, 400_000, 200_000, 16_000_000
+#: Places counted together, words whose places are sent on at a time, and the longest phrases that have places of their own.
+SLICE, SENT, PLACED = 1 << 16, 2_000_000, 3
 BREAK = b"\xff"
 #: A-Z in lower case, tabs as spaces, and the signs that end a piece as a byte that UTF-8 never uses.
 SIGNS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t" + bytes(range(65, 91)), BREAK * 10 + b" " + bytes(range(97, 123)))
@@ -37,35 +42,120 @@ def words_and_breaks(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").translate(SIGNS).replace(BREAK, b" \xff ").split() + [BREAK]
 
 
-class Frequent(NamedTuple):
-    """What a language's frequent phrases may consist of: words, and pairs of places in ``words`` (from 1) if known."""
+def word_code(lang: str, word: bytes) -> int:
+    """A 64-bit hash of a word of a language, never 0."""
+    return int.from_bytes(blake2b(lang.encode() + b" " + word, digest_size=8).digest(), "little") | 1
 
-    words: list[bytes]
-    pairs: np.ndarray | None
+
+class WordCodes(dict):
+    """The code of each word; 0 for breaks."""
+
+    def __init__(self, lang: str):
+        super().__init__({BREAK: 0})
+        self.lang = lang
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = code = word_code(self.lang, word)
+        return code
 
 
 class WordIds(dict):
-    """A number above 0 for each word, given when it is first met; 0 for breaks."""
+    """A number above 0 for each word, given when it is first met, and the words' codes in that order; 0 for breaks."""
 
-    def __init__(self, frequent: Frequent | None):
+    def __init__(self, lang: str):
         super().__init__({BREAK: 0})
-        self.fixed = frequent is not None
-        if frequent:
-            self.update(zip(frequent.words, range(1, len(frequent.words) + 1)))
+        self.lang, self.codes = lang, array("Q", [0])
 
     def __missing__(self, word: bytes) -> int:
-        if self.fixed:
-            return 0
         self[word] = number = len(self)
+        self.codes.append(word_code(self.lang, word))
         return number
 
 
+def phrase_places(codes: np.ndarray, length: int, slices: int) -> tuple[np.ndarray, np.ndarray]:
+    """The place of the ``length`` words from each word on, and whether no break is among them."""
+    n = max(0, len(codes) - length + 1)
+    mixed, whole = np.zeros(n, np.uint64), np.ones(n, bool)
+    for start in range(length):
+        part = codes[start:start + n]
+        mixed = (mixed ^ part) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(29)
+        whole &= part > 0
+    return (mixed >> np.uint64(32)) * np.uint64(slices * SLICE) >> np.uint64(32), whole
+
+
+def place_steps(places: np.ndarray, slices: int, least: int) -> pa.RecordBatch:
+    """The places by slice, each as its distance from the one before, in bytes; 255 means that the distance goes on.
+
+    Of equal places, ``least`` are enough."""
+    places = np.sort(places).astype(np.int64)
+    places = places[np.append(np.ones(min(least, len(places)), bool), places[least:] != places[:-least])]
+    ends = np.searchsorted(places, np.arange(1, slices + 1) * SLICE)
+    starts = np.append(0, ends[:-1])
+    used = np.flatnonzero(ends > starts)
+    steps = np.diff(places, prepend=0)
+    steps[starts[used]] = places[starts[used]] % SLICE
+    last = np.cumsum(steps // 255 + 1)
+    coded = np.full(last[-1] if len(last) else 0, 255, np.uint8)
+    coded[last - 1] = steps % 255
+    last = np.append(0, last)
+    return pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(
+        [coded[last[starts[i]]:last[ends[i]]].tobytes() for i in used], pa.binary())], ["slice", "steps"])
+
+
+def busy_places(docs: DataFrame, least: int, longest: int, room: int) -> np.ndarray | None:
+    """A bit for each place that ``least`` words, pairs and triples of ``docs`` fall into, in at most ``room`` bytes."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    slices = min(room * 8 // SLICE, size // 8 // SLICE + 1)
+    if not slices:
+        return None
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        languages: dict[str, WordCodes] = {}
+        waiting, found, n = {}, [], 0
+
+        def take(lang: str) -> None:
+            words = waiting.pop(lang)
+            codes = np.fromiter(map(languages[lang].__getitem__, words), np.uint64, len(words))
+            for length in range(1, min(PLACED, longest) + 1):
+                places, whole = phrase_places(codes, length, slices)
+                found.append(places[whole].astype(np.uint32))
+
+        for batch in batches:
+            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                languages.setdefault(lang, WordCodes(lang))
+                words = waiting.setdefault(lang, [])
+                words += words_and_breaks(text.as_py())
+                if len(words) > WORDS:
+                    n += len(words)
+                    take(lang)
+                if n > SENT:
+                    yield place_steps(np.concatenate(found), slices, least)
+                    languages, found, n = {lang: WordCodes(lang) for lang in languages}, [], 0
+        for lang in list(waiting):
+            take(lang)
+        if found:
+            yield place_steps(np.concatenate(found), slices, least)
+
+    def mark(pieces: pd.DataFrame) -> pd.DataFrame:
+        steps = [np.frombuffer(piece, np.uint8) for piece in pieces["steps"]]
+        places = np.concatenate([np.cumsum(piece, dtype=np.int64)[piece < 255] for piece in steps])
+        busy = np.packbits(np.bincount(places, minlength=SLICE) >= least)
+        return pd.DataFrame({"slice": pieces["slice"].iloc[:1], "busy": [busy.tobytes()]})
+
+    marks = np.zeros((slices, SLICE // 8), np.uint8)
+    for row in (with_language(docs).mapInArrow(place, "slice int, steps binary").groupBy("slice")
+                .applyInPandas(mark, "slice int, busy binary").toLocalIterator()):
+        marks[row["slice"]] = np.frombuffer(row["busy"], np.uint8)
+    return marks
+
+
 class PhraseTrie:
-    """Counts of the word sequences of one language."""
+    """Counts of the word sequences of one language, without those that ``busy`` shows to be rare."""
 
-    def __init__(self, shortest: int, longest: int, frequent: Frequent | None):
-        self.shortest, self.longest, self.frequent = shortest, longest, frequent
-        self.ids, self.waiting, self.words = WordIds(frequent), [], 0
+    def __init__(self, lang: str, longest: int, busy: np.ndarray | None):
+        self.longest, self.busy = longest, busy
+        self.ids, self.waiting, self.words = WordIds(lang), [], 0
         #: Containers by the first two words from which on they hold phrases.
         self.starts, self.held = [0], [Counter()]
 
@@ -74,22 +164,29 @@ class PhraseTrie:
         if len(self.waiting) > WORDS:
             self.count()
 
+    def possible(self, codes: np.ndarray, length: int) -> np.ndarray:
+        """Whether the ``length`` words from each word on can be frequent."""
+        if self.busy is None:
+            return phrase_places(codes, length, 1)[1]
+        places, whole = phrase_places(codes, length, len(self.busy))
+        return whole & (self.busy.ravel()[places >> np.uint64(3)] >> (7 - (places & np.uint64(7)).astype(np.uint8)) & 1 > 0)
+
     def count(self) -> None:
         """Puts the phrases that start at each waiting word into their containers."""
         ids = np.fromiter(map(self.ids.__getitem__, self.waiting), np.int64, len(self.waiting))
         self.words += len(self.waiting) - self.waiting.count(BREAK)
         self.waiting = []
+        places = len(ids)
         ids = np.append(ids, np.zeros(self.longest, np.int64))
-        joined = (ids[:-1] > 0) & (ids[1:] > 0)
-        if self.frequent and self.frequent.pairs is not None:
-            joined &= np.isin(ids[:-1] << 32 | ids[1:], self.frequent.pairs)
-        places = len(ids) - self.longest
-        phrases, goes_on = np.zeros((places, self.longest), ">u4"), ids[:places] > 0
-        phrases[:, 0] = ids[:places]
-        for more in range(1, self.longest):
-            goes_on = goes_on & joined[more - 1:places + more - 1]
+        codes = np.frombuffer(self.ids.codes, np.uint64)[ids]
+        possible = [self.possible(codes, length) for length in range(1, min(PLACED, self.longest) + 1)]
+        phrases, goes_on = np.zeros((places, self.longest), ">u4"), np.ones(places, bool)
+        for more in range(self.longest):
+            # A phrase goes on while the last words of it, as many as have places, can be frequent.
+            known = min(more, len(possible) - 1)
+            goes_on = goes_on & possible[known][more - known:more - known + places]
             phrases[:, more] = np.where(goes_on, ids[more:places + more], 0)
-        phrases = phrases[phrases[:, self.shortest - 1] > 0]
+        phrases = phrases[phrases[:, 0] > 0]
         first_two = prefixes(phrases)
         order = np.argsort(first_two, kind="stable")
         keys = phrases[order].view(f"S{4 * self.longest}").ravel().tolist()
@@ -131,7 +228,7 @@ class PhraseTrie:
             keys, counts = self.phrases(held)
             order = np.lexsort(keys.T[::-1])
             keys, counts = keys[order].astype(np.int64), counts[order]
-            for length in range(self.shortest, self.longest + 1):
+            for length in range(1, self.longest + 1):
                 long = keys[:, length - 1] > 0
                 part = keys[long, :length]
                 if len(part):
@@ -149,11 +246,13 @@ def spaced(words: list[pa.Array]) -> pa.Array | None:
     return pc.binary_join_element_wise(*words, b" ") if words else None
 
 
-def phrase_counts(docs: DataFrame, shortest: int, longest: int, frequent: dict[str, Frequent] | None) -> DataFrame:
-    """``lang``, ``phrase`` and its count ``f`` over all texts, for phrases that can consist of the ``frequent`` ones.
+def with_language(docs: DataFrame) -> DataFrame:
+    return docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
 
-    With ``shortest`` 1 also each language's number of words, as the count of the empty phrase.
-    """
+
+def phrase_counts(docs: DataFrame, longest: int, busy: np.ndarray | None) -> DataFrame:
+    """``lang``, ``phrase`` and its count ``f`` over all texts, for phrases that the ``busy`` places leave possible, and each
+    language's number of words as the count of the empty phrase."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tries: dict[str, PhraseTrie] = {}
@@ -170,48 +269,26 @@ def phrase_counts(docs: DataFrame, shortest: int, longest: int, frequent: dict[s
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 if lang not in tries:
-                    tries[lang] = PhraseTrie(shortest, longest, frequent and frequent.get(lang, Frequent([], None)))
+                    tries[lang] = PhraseTrie(lang, longest, busy)
                 tries[lang].add(text.as_py())
             if sum(len(held) for trie in tries.values() for held in trie.held) > TASK_PHRASES:
                 yield from runs(TASK_PHRASES // 2 // len(tries))
         for trie in tries.values():
             trie.count()
         yield from runs(0)
-        if shortest == 1:
-            for lang, trie in tries.items():
-                yield rows(lang, pa.array([b""]), pa.array([b""]), [trie.words])
+        for lang, trie in tries.items():
+            yield rows(lang, pa.array([b""]), pa.array([b""]), [trie.words])
 
-    found = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(
-        count, "lang string, head string, tail string, f long")
+    found = with_language(docs).mapInArrow(count, "lang string, head string, tail string, f long")
     return (found.repartition("lang", "head").groupBy("lang", "head", "tail").agg(F.sum("f").alias("f"))
             .select("lang", F.when(F.col("tail") == "", F.col("head")).otherwise(F.concat_ws(" ", "head", "tail")).alias("phrase"), "f"))
 
 
-def handed_out(phrases: DataFrame, room: int) -> dict[str, Frequent] | None:
-    """The words or pairs of ``phrases`` by language, or nothing if they take more than ``room`` bytes."""
-    if (phrases.agg(F.sum(F.octet_length("phrase") + 50)).first()[0] or 0) > room:
-        return None
-    of_lang = defaultdict(list)
-    for lang, phrase in phrases.select("lang", "phrase").toLocalIterator():
-        of_lang[lang].append(phrase.encode().split(b" "))
-    out = {}
-    for lang, found in of_lang.items():
-        words = {word: place for place, word in enumerate(sorted({word for phrase in found for word in phrase}), 1)}
-        pairs = [words[p[0]] << 32 | words[p[1]] for p in found if len(p) > 1]
-        out[lang] = Frequent(list(words), np.array(sorted(pairs), np.int64) if pairs else None)
-    return out
-
-
 def frequent_phrases(docs: DataFrame, least: int, longest: int) -> DataFrame:
     """``lang``, ``phrase`` and ``f`` of all phrases up to ``longest`` words that occur ``least`` times, and each language's
     number of words as the count of the empty phrase."""
-    found, frequent = None, None
-    for shortest, length in ((1, 1), (2, 2), (3, longest)):
-        if length >= shortest:
-            counted = materialised(phrase_counts(docs, shortest, length, frequent).where((F.col("f") >= least) | (F.col("phrase") == "")))
-            frequent = handed_out(counted.where("phrase <> ''"), HANDED) or frequent
-            found = found.unionByName(counted) if found else counted
-    return found
+    counted = phrase_counts(docs, longest, busy_places(docs, least, longest, HANDED))
+    return materialised(counted.where((F.col("f") >= least) | (F.col("phrase") == "")))
 
 
 def words_of(phrase: str | Column, first: Column | int, n: Column | int) -> Column:

@@ -89,6 +89,18 @@ def test_collocations_equal_plain_counts(spark, monkeypatch, handed, container):
     assert sorted(map(tuple, found)) == sorted(plain_collocations(rows, 10, 5, 40))
 
 
+def test_rare_phrases_stay_in_their_task_however_many_pairs_are_frequent(spark, monkeypatch):
+    # Made-up words: all pairs of them are frequent, and nearly all longer phrases are rare.
+    draw = np.random.default_rng(5)
+    docs = spark.createDataFrame([("en", " ".join(f"w{i}" for i in draw.integers(0, 40, 400))) for _ in range(100)],
+                                 "lang string, text string")
+    sent, count = [], phrases.phrase_counts
+    monkeypatch.setattr(phrases, "phrase_counts", lambda *given: sent.append(count(*given)) or sent[-1])
+    monkeypatch.setattr(phrases, "HANDED", 16_000)
+    assert phrases.frequent_phrases(docs, 10, 5).where("phrase like '% %'").count() > 1500
+    assert sum(counted.count() for counted in sent) < 5000
+
+
 def test_no_collocations_without_documents(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).isEmpty()
 
