@@ -3,7 +3,9 @@
 import hashlib
 
 import pytest
+from pyspark.sql import functions as F
 
+from reelrank.operators import slates
 from reelrank.plans import movies, pages
 from tests.conftest import check_against_sql, duck_run, to_pandas
 
@@ -78,3 +80,10 @@ def test_distinct_top_slates_take_the_next_best_title(spark, sf01):
                 taken.add(free[0][1])
                 want.append((s, pos, g, *free[0]))
     assert sorted(zip(got.slate_id, got.position, got.genre, got.movie_id, got.title)) == sorted(want)
+
+
+def test_slate_draws_are_spread_over_tasks(spark, sf01):
+    drawn = pages.sample_genres(spark, sf01)
+    drawn, popular = drawn.checkpoint(), pages.popular(spark, sf01).checkpoint()
+    tasks = slates.genre_candidates(drawn, popular).groupBy(F.spark_partition_id()).count().count()
+    assert tasks > 8
