@@ -104,6 +104,35 @@ def test_user_cosine_and_pearson(profile, ratings):
     assert pear == {1: 0.985056, 2: 0.61226, 4: -0.193744}
 
 
+@pytest.mark.parametrize("measure", [similarity.profile_user_cosine])
+def test_pairs_of_profiles_and_users_are_not_shuffled(spark, monkeypatch, measure):
+    monkeypatch.setattr(similarity, "BLOCK_RATINGS", 40)
+    monkeypatch.setattr(similarity, "OUTPUT_ROWS", 10)
+    draw = random.Random(3)
+    cells = {(who, 0 if draw.random() < 0.5 else draw.randrange(12)): draw.randrange(1, 11) / 2 for who in range(60) for _ in range(4)}
+    rows = [(who, movie, rating) for (who, movie), rating in cells.items()] + [(1, 0, 2.0)]
+    users = spark.createDataFrame([r for r in rows if r[1] < 10], "user_id long, movie_id long, rating double")
+    profiles = spark.createDataFrame(rows[::-1][:90], "profile_id long, movie_id long, rating double")
+    found = measure(profiles, users)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString().split("MapInArrow")[0]
+
+    def moments(side, n):
+        s1, s2 = sum(r[2] for r in side), sum(r[2] ** 2 for r in side)
+        return (s1, n * s2 - s1 ** 2) if measure is similarity.profile_user_pearson else (0, s2 * n)
+
+    want, rated = {}, {r[1] for r in rows if r[1] < 10}
+    for p in {r[0] for r in rows[::-1][:90]}:
+        own = [r for r in rows[::-1][:90] if r[0] == p]
+        n = len(rated | {r[1] for r in own})
+        for u in {r[0] for r in rows}:
+            held = [r for r in rows if r[0] == u and r[1] < 10]
+            common = [a[2] * b[2] for a in own for b in held if a[1] == b[1]]
+            if common:
+                (a1, a2), (b1, b2) = moments(own, n), moments(held, n)
+                want[p, u] = (len(common), pytest.approx((n * sum(common) - a1 * b1) / math.sqrt(a2 * b2)))
+    assert {(r.profile_id, r.user_id): (r.overlap, r.similarity) for r in found.collect()} == want
+
+
 def test_item_pearson(ratings):
     got = {(r.movie_a, r.movie_b): r.similarity for r in similarity.item_pearson(ratings).collect()}
     assert round(got[(1, 2)], 6) == 0.931761
