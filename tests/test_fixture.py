@@ -104,7 +104,7 @@ def test_user_cosine_and_pearson(profile, ratings):
     assert pear == {1: 0.985056, 2: 0.61226, 4: -0.193744}
 
 
-@pytest.mark.parametrize("measure", [similarity.profile_user_cosine])
+@pytest.mark.parametrize("measure", [similarity.profile_user_cosine, similarity.profile_user_pearson])
 def test_pairs_of_profiles_and_users_are_not_shuffled(spark, monkeypatch, measure):
     monkeypatch.setattr(similarity, "BLOCK_RATINGS", 40)
     monkeypatch.setattr(similarity, "OUTPUT_ROWS", 10)
