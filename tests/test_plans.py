@@ -37,3 +37,9 @@ def test_scans_are_pruned(spark, sf001):
 def test_top_k_uses_a_group_limit(spark, sf001):
     plan = physical_plan(recommenders.similar_movies(spark, sf001))
     assert "WindowGroupLimit" in plan
+
+
+def test_neighbour_search_sends_each_tail_once(spark, sf001):
+    """One shuffle for either side of the comparison and one for what it finds."""
+    plan = physical_plan(recommenders.user_neighbours(spark, sf001))
+    assert plan.count("Exchange hashpartitioning(") == 3
