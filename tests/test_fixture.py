@@ -208,6 +208,26 @@ def test_exact_neighbours_match_brute_force(spark, monkeypatch, seed, block):
     assert all(list(r) == list(range(1, len(r) + 1)) for r in ranks)
 
 
+@pytest.mark.parametrize("few", [7, 1_000])
+def test_near_users_are_the_similar_part_of_all_neighbours(spark, monkeypatch, few):
+    monkeypatch.setattr(neighbours, "FEW", few)
+    rnd = random.Random(3)
+    rows = [(u, m, rnd.choice([1.0, 3.0, 5.0])) for u in range(80) for m in range(9) if rnd.random() < (0.8 if m == 0 else 0.3)]
+    base = spark.createDataFrame(rows, "uid long, movie_id long, rating double")
+    query = base.withColumnRenamed("uid", "qid")
+    near = nearest_users(query, base, k=5, exclude_self=True, least=0.8).collect()
+    every = nearest_users(query, base, k=5, exclude_self=True).where("similarity >= 0.8").collect()
+    assert near and sorted(near) == sorted(every)
+
+
+def test_tails_too_short_for_a_near_user_are_left_out(spark):
+    entries = [(1, 10, 3.0), (2, 20, 3.0), (3, 30, 1.0)]
+    vectors = spark.createDataFrame([(1, 7.0, 19.0, entries)],
+                                    "id long, s1 double, s2 double, entries array<struct<raters long, movie_id long, rating double>>")
+    assert [r.movie_id for r in neighbours._tails(vectors, None, 0.7).orderBy("movie_id").collect()] == [10, 20]
+    assert neighbours._tails(vectors, None, 0.0).count() == 3
+
+
 @pytest.mark.parametrize("block", [2, 20_000])
 def test_correlated_neighbours_match_all_pairs(spark, monkeypatch, block):
     """Zero-filled Pearson, with negative values, users without a defined value and movies that no user rated."""
