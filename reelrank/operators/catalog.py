@@ -107,7 +107,8 @@ def genre_rating_stats(current: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per genre: rated movies, current ratings, distinct raters and mean rating.
 
     Ratings are summed per movie before meeting the genre list, so the heavy join carries one
-    row per movie; distinct raters need the (genre, user) pairs, deduplicated map-side."""
+    row per movie; distinct raters come from one set of genres per user, as a table of
+    all (genre, user) pairs would fill a task's memory."""
     genres = movie_genres(catalog)
     per_movie = current.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"),
                                                  F.sum("rating").alias("s"))
@@ -115,8 +116,10 @@ def genre_rating_stats(current: DataFrame, catalog: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("num_movies"),
         F.sum("n").alias("num_ratings"),
         (F.sum("s") / F.sum("n")).alias("avg_rating"))
-    raters = (current.select("user_id", "movie_id").join(genres, "movie_id")
-                     .select("genre", "user_id").distinct()
+    listed = genres.groupBy("movie_id").agg(F.array_sort(F.collect_list("genre")).alias("genres"))
+    raters = (current.select("user_id", "movie_id").join(listed, "movie_id")
+                     .groupBy("user_id").agg(F.array_distinct(F.flatten(F.collect_set("genres"))).alias("genres"))
+                     .select(F.explode("genres").alias("genre"))
                      .groupBy("genre").agg(F.count(F.lit(1)).alias("num_users")))
     return volume.join(raters, "genre").select("genre", "num_movies", "num_ratings",
                                                "num_users", "avg_rating")

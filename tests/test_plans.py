@@ -1,6 +1,8 @@
 """Plan shape: no cartesian products or nested-loop joins, no row-at-a-time Python, and Parquet
 scans that read only the columns a job needs."""
 
+import re
+
 import pytest
 
 from reelrank.plans import movies, pages, ratings_log, recommenders
@@ -43,3 +45,9 @@ def test_neighbour_search_sends_each_tail_once(spark, sf001):
     """One shuffle for either side of the comparison and one for what it finds."""
     plan = physical_plan(recommenders.user_neighbours(spark, sf001))
     assert plan.count("Exchange hashpartitioning(") == 3
+
+
+def test_genre_raters_are_counted_without_a_table_of_pairs(spark, sf001):
+    plan = physical_plan(movies.genre_rating_stats(spark, sf001))
+    assert re.search(r"keys=\[genre#\w+\]", plan)
+    assert not re.search(r"keys=\[genre#\w+, user_id#", plan)
